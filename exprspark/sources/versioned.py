@@ -1,0 +1,56 @@
+"""A Parquet table kept as numbered snapshots, so a replace is atomic for readers.
+
+Each commit writes a complete new snapshot folder ``version=<n>``; Spark marks a
+finished write with ``_SUCCESS``.  Readers take the highest finished snapshot, so
+a crash mid-write leaves the previous snapshot in force and never exposes half
+of an update.  Upserts replace whole keys: every row of a key in the update
+replaces every row of that key in the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[int]:
+        """Finished snapshot numbers, ascending."""
+        root, fs, jvm = self._fs()
+        if not fs.exists(root):
+            return []
+        out = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name.split("=", 1)[1]))
+        return sorted(out)
+
+    def read(self) -> DataFrame | None:
+        v = self.versions()
+        return self.spark.read.parquet(f"{self.path}/version={v[-1]}") if v else None
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next snapshot and return its number."""
+        v = self.versions()
+        n = (v[-1] + 1) if v else 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/version={n}")
+        return n
+
+    def upsert(self, update: DataFrame, key: str) -> int:
+        """Replace every key present in ``update`` by its rows there; keep the other keys."""
+        current = self.read()
+        if current is None:
+            return self.commit(update)
+        keys = update.select(key).distinct()
+        merged = current.join(keys, key, "left_anti").unionByName(update.select(*current.columns))
+        return self.commit(merged)
