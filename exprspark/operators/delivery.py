@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,11 +74,21 @@ def limit_first_samples(file_index: DataFrame, n: int = 100) -> DataFrame:
 
 
 class Delivery:
-    """Parsed view of one delivery; every attribute is a lazily built DataFrame."""
+    """Parsed view of one delivery; every attribute is a lazily built DataFrame.
 
-    def __init__(self, file_index: DataFrame, file_lines: DataFrame):
+    With ``persist`` the parsed gene rows and per-file facts are kept (memory,
+    spilling to disk) once computed, because a job reads them several times:
+    for the reasons, the gene axis and the cells.  A lost executor's blocks are
+    rebuilt from the lineage.
+    """
+
+    def __init__(self, file_index: DataFrame, file_lines: DataFrame, persist: bool = True):
         self.file_index = file_index
         self.file_lines = file_lines
+        self.persist = persist
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
 
     @cached_property
     def files(self) -> DataFrame:
@@ -108,7 +119,7 @@ class Delivery:
         def field(name: str):
             pos = F.array_position("header", name).cast("int")
             return F.try_element_at("fields", F.nullif(pos, F.lit(0)))
-        return (rows.join(heads, "path", "left")
+        return self._keep(rows.join(heads, "path", "left")
                 .select("path", "sample_id", "line_no",
                         field(GENE_ID).alias("gene_id"),
                         field(MEASURE).alias("tpm"),
@@ -127,7 +138,7 @@ class Delivery:
                  .filter(F.col("n") > 1).select("path").distinct()
                  .withColumn("duplicate", F.lit(True)))
         h = F.col("header")
-        return (self.headers.join(stats, "path", "left").join(dupes, "path", "left")
+        return self._keep(self.headers.join(stats, "path", "left").join(dupes, "path", "left")
                 .join(self.files.select("path", "modified_at"), "path")
                 .select("path", "sample_id", "modified_at", "header",
                         F.coalesce("n_gene_rows", F.lit(0)).alias("n_gene_rows"),

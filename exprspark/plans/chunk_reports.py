@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +19,25 @@ class ChunkCohort:
 
     def __init__(self, spark: SparkSession, root: str):
         self.lines = Cohort(spark, root).chunk_lines
-        self.cells = ch.scan_matrix_chunks(self.lines)
+        # The scan feeds the catalogue, labels, split and assembly; keep it once computed.
+        self.cells = ch.scan_matrix_chunks(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        self._labels = None
+        self._split = None
 
     def labels(self) -> DataFrame:
-        return ch.chunk_labels(self.lines, self.cells)
+        if self._labels is None:
+            self._labels = ch.chunk_labels(self.lines, self.cells).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._labels
 
     def merged(self, samples: DataFrame | None = None) -> DataFrame:
         return ch.merge_chunk_rows(self.lines, self.cells, samples)
 
     def split(self, seed: int = sp.SEED) -> DataFrame:
-        return sp.stratified_split(self.labels(), seed=seed)
+        if seed != sp.SEED:
+            return sp.stratified_split(self.labels(), seed=seed)
+        if self._split is None:
+            self._split = sp.stratified_split(self.labels(), seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._split
 
     def split_cells(self) -> DataFrame:
         members = self.split().filter(F.col("split").isNotNull())
