@@ -3,8 +3,8 @@
 The model has concentration alpha ~ Gamma(1, 1), stick fractions
 beta_k ~ Beta(1, alpha), means mu_k ~ N(0, I) and observations
 x ~ N(mu_k, sigma^2 I) with sigma = 0.1 by default.  Scoring a saved model is
-pure Spark SQL over per-sample arrays (the K components are a model-sized
-literal, never a join partner).  Fitting is coordinate-ascent variational
+NumPy over Arrow batches against the broadcast K x D means (model-sized,
+never a join partner), then Spark SQL over the per-sample score arrays.  Fitting is coordinate-ascent variational
 inference (Blei and Jordan, 2006): each iteration broadcasts the K x D state,
 computes responsibilities and sufficient statistics on the executors with NumPy
 over Arrow batches, sums them with one aggregate, and updates the state on the
@@ -55,25 +55,45 @@ def stick_breaking_weights(components: DataFrame) -> DataFrame:
                     .otherwise(F.col("beta") * F.col("_prior")).alias("weight_standard"))
 
 
-def _component_literal(components: DataFrame) -> tuple[F.Column, int]:
-    """The K components as one literal array of (k, ln weight, mean), ordered by k."""
+def _component_arrays(components: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The K components ordered by k: ids, ln standard weights and the K x D means (model-sized)."""
     w = stick_breaking_weights(components).join(components.select("k", "mean"), "k").orderBy("k").collect()
-    items = [F.struct(F.lit(int(r.k)).alias("k"),
-                      F.lit(math.log(r.weight_standard) if r.weight_standard > 0 else -1e300).alias("lnw"),
-                      F.array(*[F.lit(float(x)) for x in r.mean]).alias("mean")) for r in w]
-    return F.array(*items), len(items)
+    ks = np.asarray([int(r.k) for r in w], dtype=np.int32)
+    lnw = np.asarray([math.log(r.weight_standard) if r.weight_standard > 0 else -1e300 for r in w], dtype=float)
+    means = np.asarray([r.mean for r in w], dtype=float).reshape(len(w), -1)
+    return ks, lnw, means
 
 
 def _scores(points: DataFrame, components: DataFrame, sigma: float) -> DataFrame:
-    """Per sample the array of (k, log_density, score) over all components."""
-    comps, _ = _component_literal(components)
-    d = F.size("pcs").cast("double")
-    norm = -(d / 2) * math.log(2 * math.pi * sigma ** 2)
-    def one(c):
-        sq = F.aggregate(F.zip_with("pcs", c["mean"], lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, y: s + y)
-        ld = norm - sq / (2 * sigma ** 2)
-        return F.struct(c["k"].alias("k"), ld.alias("log_density"), (c["lnw"] + ld).alias("score"))
-    return points.select("sample_id", F.transform(comps, one).alias("comp"))
+    """Per sample the array of (k, log_density, score) over all components.
+
+    The K x D means are broadcast once and every Arrow batch of samples is
+    scored with NumPy, one component at a time, so the plan stays small however
+    many components and dimensions the model has.
+    """
+    spark = points.sparkSession
+    bc = spark.sparkContext.broadcast(_component_arrays(components))
+    log_norm = math.log(2 * math.pi * sigma ** 2)
+
+    def score(batches):
+        ks, lnw, means = bc.value
+        for b in batches:
+            ids = b["sample_id"]
+            if not len(b):
+                yield pd.DataFrame({"sample_id": ids, "k": [], "log_density": [], "score": []})
+                continue
+            x = np.vstack(b["pcs"].to_numpy()).astype(float)
+            ld = np.empty((len(x), len(ks)))
+            for j in range(len(ks)):
+                diff = x - means[j]
+                ld[:, j] = -(x.shape[1] / 2) * log_norm - (diff * diff).sum(1) / (2 * sigma ** 2)
+            sc = ld + lnw[None, :]
+            yield pd.DataFrame({"sample_id": ids, "k": [ks] * len(x),
+                                "log_density": list(ld), "score": list(sc)})
+
+    scored = points.select("sample_id", F.col("pcs").cast("array<double>").alias("pcs")).mapInPandas(
+        score, "sample_id string, k array<int>, log_density array<double>, score array<double>")
+    return scored.select("sample_id", F.arrays_zip("k", "log_density", "score").alias("comp"))
 
 
 def component_log_density(points: DataFrame, components: DataFrame, sigma: float = SIGMA) -> DataFrame:

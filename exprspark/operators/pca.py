@@ -57,8 +57,16 @@ def _result(spark: SparkSession, variances, axes: np.ndarray, mean: np.ndarray)
 
 
 def _centred(rows: DataFrame, col: str, mean: np.ndarray) -> DataFrame:
-    mu = F.array(*[F.lit(float(x)) for x in mean])
-    return rows.select(F.zip_with(F.col(col).cast("array<double>"), mu, lambda a, b: a - b).alias("x"))
+    """Rows minus the mean, with the mean broadcast once rather than written into the plan."""
+    bc = rows.sparkSession.sparkContext.broadcast(np.asarray(mean, dtype=float))
+
+    def centre(batches):
+        mu = bc.value
+        for b in batches:
+            x = np.vstack(b["v"].to_numpy()).astype(float) if len(b) else np.zeros((0, mu.size))
+            yield pd.DataFrame({"x": list(x - mu)})
+
+    return rows.select(F.col(col).cast("array<double>").alias("v")).mapInPandas(centre, "x array<double>")
 
 
 def pca_fit(rows: DataFrame, k: int = N_COMPONENTS, col: str = "features") -> DataFrame:

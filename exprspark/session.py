@@ -9,6 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Longest plan description Spark builds for a query.  Plans that carry a gene list
+# as a literal repeat it in every node, and an unbounded description of a deep,
+# cached model-fitting plan can exhaust the driver heap.
+PLAN_STRING_LIMIT = 1 << 20
+
+
 def local_session(cores: int = 8, app: str = "exprspark") -> SparkSession:
     """A local session with AQE on, the UI off and UTC time.
 
@@ -26,6 +32,7 @@ def local_session(cores: int = 8, app: str = "exprspark") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.maxPlanStringLength", str(PLAN_STRING_LIMIT))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
