@@ -164,3 +164,10 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def encoded_corpus(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, ``ids`` of each text and ``exact``: whether they decode to it again."""
+    coded = encode_documents(docs, keep=("doc_id", "source", "text"))
+    return coded.select("doc_id", "source", "ids",
+                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
