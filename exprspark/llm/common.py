@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from exprspark.session import scratch_path
 
@@ -77,6 +78,12 @@ def map_groups(df: DataFrame, key: str, fn: Callable[[pa.Table], tuple], schema:
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(work, schema)
 
 
+def meetings(group: str, own: str, blocks: str) -> Column:
+    """Keys under which a member's block meets each block of its group."""
+    return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda other: F.xxhash64(
+        F.col(group), F.least(F.col(own), other), F.greatest(F.col(own), other)))
+
+
 def local_components(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric boolean matrix, the smallest row index it reaches."""
     n = len(linked)

@@ -7,10 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exprspark.llm.common import local_components, map_groups, save, table
+from exprspark.llm.common import local_components, map_groups, meetings, save, table
 from exprspark.llm.components import connected_components
 
 BANDS, BAND_ROWS = 24, 4
@@ -170,7 +170,7 @@ def _confirmed(texts: DataFrame, single: DataFrame, groups: DataFrame, width: in
     blocks = member.groupBy("g").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (member.join(blocks, "g").withColumn("own", own)
-             .select("id", F.explode(_meetings("g", "own", "blocks")).alias("meeting")))
+             .select("id", F.explode(meetings("g", "own", "blocks")).alias("meeting")))
     rows = dealt.join(single.select("id", "packed"), "id").join(texts, "id")
 
     def compare(group: pa.Table) -> tuple:
@@ -194,12 +194,6 @@ def _confirmed(texts: DataFrame, single: DataFrame, groups: DataFrame, width: in
     return map_groups(rows, "meeting", compare, "id long, root long")
 
 
-def _meetings(group: str, own: str, blocks: str) -> Column:
-    """Keys under which a member's block meets each block of its group."""
-    return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda other: F.xxhash64(
-        F.col(group), F.least(F.col(own), other), F.greatest(F.col(own), other)))
-
-
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents``, by 80 % of common four-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), width=4)
