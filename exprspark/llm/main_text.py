@@ -158,8 +158,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     becomes one space, and blocks are joined by line breaks.  Null and empty pages have no text.
     """
     blocks = save(page_blocks(pages), "page-blocks")
-    low = (site_tree(blocks).where(F.col("importance") < IMPORTANT)
-           .groupBy("host").agg(F.collect_set(F.struct("path", "says")).alias("low")))
+    # Saved first, so that Spark knows its size: while it is small, no page text is shuffled.
+    low = save(site_tree(blocks).where(F.col("importance") < IMPORTANT)
+               .groupBy("host").agg(F.collect_set(F.struct("path", "says")).alias("low")), "site-trees")
     kept = F.filter("blocks", lambda b: F.col("low").isNull() | ~F.array_contains(
         F.col("low"), F.struct(b.path.alias("path"), b.says.alias("says"))))
     return blocks.join(low, "host", "left").select("page_id", "url", F.coalesce(
