@@ -127,8 +127,8 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     masked = F.aggregate("_spans", start, step, lambda done: F.concat(done.out, F.substr("text", done.at + 1)))
     out = docs.withColumn("_blob", blob_id(F.col("text"))).join(found, "_blob", "left")
-    changed = {"text": F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)}
+    out = out.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked))
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(
-            F.length(masked)).cast(docs.schema["n_chars"].dataType)
-    return out.withColumns(changed).select(*docs.columns)
+        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(
+            F.length("text")).cast(docs.schema["n_chars"].dataType))
+    return out.select(*docs.columns)
