@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One cell: a quoted run (inner quotes doubled) or a run without commas, preceded
-# by the line start or a comma.  The look-behind keeps empty cells as matches.
-CELL_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# by the line start or a comma.  The look-behind keeps empty cells as matches; the possessive repeats need no stack,
+# so a cell may have any length.
+CELL_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _col(c: str | Column) -> Column:

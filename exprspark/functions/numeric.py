@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal literal: sign, digits with at most one point (at least one digit), exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Largest finite single-precision value.
 FLOAT32_MAX = 3.4028234663852886e38
@@ -25,7 +25,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_blanks(c: str | Column) -> Column:
     """Strip leading and trailing spaces and tabs."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_number(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from exprspark.functions.csv import split_csv_line
 from exprspark.functions.labels import ATTRIBUTE_ROWS, METADATA_KEYWORDS, first_keyword
-from exprspark.operators.ordering import broadcast_bounded
+from exprspark.operators.ordering import measured, value_list
 
 # Cell texts that stand for a missing value in a chunk.
 NULL_TOKENS = ["", "NA", "NaN", "n/a", "NULL", "null"]
@@ -108,8 +108,8 @@ def merge_chunk_rows(chunk_lines: DataFrame, cells: DataFrame | None = None,
     if samples is not None:
         ids = ids.join(samples.select("sample_id").distinct(), "sample_id", "left_semi")
     home = ids.groupBy("sample_id").agg(F.max("chunk_file").alias("chunk_file"))
-    keys = broadcast_bounded(cells.select("row_key").distinct())
-    all_keys = F.array(*[F.lit(r.row_key) for r in keys.collect()]).cast("array<string>")
+    keys = measured(cells.select("row_key").distinct())
+    all_keys = value_list(keys, "row_key")
     chunk_keys = cells.select("chunk_file", "row_key").distinct().groupBy("chunk_file").agg(
         F.collect_list("row_key").alias("have"))
     gaps = (home.join(chunk_keys, "chunk_file", "left")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exprspark.functions.paths import folder_depth, is_sample_file, sample_id_of, sample_path
-from exprspark.operators.ordering import broadcast_bounded, ordinal_within
+from exprspark.operators.ordering import measured, ordinal_within
 
 # Header columns: the gene key, its name and the measure that is kept.
 GENE_ID = "gene_id"
@@ -181,7 +181,7 @@ class Delivery:
     def order_check(self, axis: DataFrame | None = None) -> DataFrame:
         """Per file with a gene_id column and gene rows: comparison with the (strict) axis."""
         axis = self.axis(True) if axis is None else axis
-        ax = broadcast_bounded(axis.select(F.col("gene_pos").alias("pos"), F.col("gene_id").alias("axis_id")))
+        ax = measured(axis.select(F.col("gene_pos").alias("pos"), F.col("gene_id").alias("axis_id")))
         axis_len = F.lit(ax.count()).cast("long")
         eligible = self.facts.filter(F.col("has_gene_id") & (F.col("n_gene_rows") > 0)).select("path", "sample_id")
         rows = self.positioned_rows.join(eligible.select("path"), "path", "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from exprspark.functions.labels import ATTRIBUTE_COLUMNS, ATTRIBUTE_ROWS
 from exprspark.functions.numeric import parse_number
 from exprspark.operators.delivery import Delivery
-from exprspark.operators.ordering import broadcast_bounded, global_rank
+from exprspark.operators.ordering import global_rank, measured, value_list
 
 # Samples per chunk of the ingest.
 CHUNK_SIZE = 500
@@ -43,9 +43,9 @@ class Ingest:
 
     @property
     def axis(self) -> DataFrame:
-        """The mode's gene axis (gene_pos, gene_id), broadcast after a size check."""
+        """The mode's gene axis (gene_pos, gene_id)."""
         if self._axis is None:
-            self._axis = broadcast_bounded(self.delivery.axis(self.strict).select("gene_pos", "gene_id"))
+            self._axis = measured(self.delivery.axis(self.strict).select("gene_pos", "gene_id"))
         return self._axis
 
     @property
@@ -129,8 +129,7 @@ def explicit_gaps(cells: DataFrame, samples: DataFrame, axis: DataFrame, extra:
     only the missing pairs are generated, never the full sample-by-gene grid.
     ``samples`` carries ``sample_id`` plus the ``extra`` columns to copy onto gaps.
     """
-    # The axis passed here is size-checked (broadcast_bounded), so its id list fits a literal.
-    axis_ids = F.array(*[F.lit(r.gene_id) for r in axis.select("gene_id").collect()]).cast("array<string>")
+    axis_ids = value_list(axis, "gene_id")
     have = cells.groupBy("sample_id").agg(F.collect_list("gene_id").alias("have"))
     missing = (samples.join(have, "sample_id", "left")
                .select("sample_id", *extra, F.explode(F.array_except(

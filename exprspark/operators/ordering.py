@@ -8,15 +8,12 @@ ever holds more than one sorted partition or one block of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per block in ``ordinal_within``; bounds the rows one window task sorts per group.
 BLOCK_ROWS = 1 << 16
 
-# Largest table that ``broadcast_bounded`` ships to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def global_rank(df: DataFrame, order_cols: list[str], name: str = "rank") -> DataFrame:
     """Add a 1-based rank in the order of ``order_cols`` (ties broken arbitrarily).
@@ -57,15 +54,20 @@ def ordinal_within(df: DataFrame, keys: list[str], order_col: str, name: str,
             .drop("_blk", "_off", "_loc"))
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
+def measured(df: DataFrame) -> DataFrame:
+    """Keep a small, reused table (a gene axis, a model) in memory, so that Spark knows its size.
 
-    Larger tables are returned unchanged and joined by shuffle.  The check is one
-    count of an already small table (a gene axis, a model), so it is cheap.
+    Joins then broadcast it while its bytes are below ``spark.sql.autoBroadcastJoinThreshold``
+    and shuffle it beyond that.
     """
     df = df.cache()
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    df.count()
+    return df
+
+
+def value_list(df: DataFrame, col: str) -> Column:
+    """All values of ``col`` as one array, computed by the job that uses it and absent from its plan."""
+    return df.agg(F.collect_list(col)).scalar()
 
 
 def rank_within(df: DataFrame, keys: list[str], order_cols: list[str], name: str,

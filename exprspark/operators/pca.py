@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exprspark.functions.numeric import parse_number
-from exprspark.operators.ordering import broadcast_bounded
 
 # Default number of principal components.
 N_COMPONENTS = 500
@@ -141,28 +140,54 @@ def pca_fit_randomized(rows: DataFrame, k: int = N_COMPONENTS, col: str = "featu
     return _result(spark, np.maximum(vals[order], 0) / max(n - 1, 1), axes, mean)
 
 
-def pca_project_cells(cells: DataFrame, model_pca: DataFrame) -> DataFrame:
+def transformed(x: np.ndarray, transform: str) -> np.ndarray:
+    """Feature values as the projection sees them: ``log1p`` is sign(x) * ln(1 + |x|), ``none`` changes nothing."""
+    if transform == "none":
+        return x
+    if transform != "log1p":
+        raise ValueError(f"unknown transform {transform!r}")
+    return np.sign(x) * np.log1p(np.abs(x))
+
+
+def pca_project_cells(cells: DataFrame, model_pca: DataFrame, samples: DataFrame | None = None,
+                      transform: str = "none") -> DataFrame:
     """Project samples given as long gene cells onto a saved projection.
 
-    ``cells(sample_id, gene_id, value)``: each value becomes a number; a gene the
-    sample lacks (or whose value is unusable) takes the model mean and so adds
-    nothing.  Per-cell contributions are summed per sample by MLlib's vector
-    summarizer, with partial aggregation before the shuffle.
+    ``cells(sample_id, gene_id, value)``: each value becomes a number and is transformed as it
+    was for the fit.  A gene the sample lacks, or whose value is unusable, takes the column
+    ``fill`` of ``model_pca`` (a value before the transform) or, without that column, the model
+    mean, and so adds nothing.  ``samples(sample_id)`` lists the samples to return, also those
+    without any gene of the model; by default those of ``cells``.
+
+    A sample's numbers are gathered into one row, and each batch of rows is multiplied with the
+    loadings.  The model is read once by the caller: genes x dimensions.
     """
-    model = broadcast_bounded(model_pca.select("gene_id", "mean", "loadings"))
-    n_genes = model.count()
-    dims = len(model.select("loadings").first().loadings) if n_genes else 0
-    num = (cells.join(model, "gene_id").withColumn("number", parse_number("value"))
-           .filter(F.col("number").isNotNull()))
-    contrib = num.select("sample_id", array_to_vector(F.transform(
-        "loadings", lambda w: (F.col("number") - F.col("mean")) * w)).alias("c"))
-    sums = contrib.groupBy("sample_id").agg(
-        Summarizer.sum(F.col("c")).alias("s"), F.count(F.lit(1)).alias("n_used"))
-    samples = cells.select("sample_id").distinct()
-    zero = F.array_repeat(F.lit(0.0), dims)
-    return (samples.join(sums, "sample_id", "left")
-            .select("sample_id", F.coalesce(vector_to_array("s"), zero).alias("pcs"),
-                    (F.lit(n_genes) - F.coalesce("n_used", F.lit(0))).cast("long").alias("n_filled")))
+    model = model_pca.orderBy("gene_id").toPandas()
+    mean = model["mean"].to_numpy(float)
+    loadings = np.vstack(model["loadings"]).astype(float) if len(model) else np.zeros((0, 0))
+    fill = transformed(model["fill"].to_numpy(float), transform) if "fill" in model else mean
+    spark = cells.sparkSession
+    shared = spark.sparkContext.broadcast((loadings, fill, (fill - mean) @ loadings))
+    places = spark.createDataFrame([(g, i) for i, g in enumerate(model["gene_id"])], "gene_id string, place int")
+
+    found = (cells.join(places, "gene_id").withColumn("number", parse_number("value"))
+             .where(F.col("number").isNotNull()).groupBy("sample_id")
+             .agg(F.collect_list("place").alias("places"), F.collect_list("number").alias("numbers")))
+    samples = cells.select("sample_id") if samples is None else samples.select("sample_id")
+    rows = samples.distinct().join(found, "sample_id", "left")
+
+    def project(batches):
+        w, fills, base = shared.value
+        for b in batches:
+            pcs, filled = [], []
+            for at, x in zip(b["places"], b["numbers"]):
+                at = np.zeros(0, int) if at is None else np.asarray(at, int)
+                x = transformed(np.zeros(0) if x is None else np.asarray(x, float), transform)
+                pcs.append(base + (x - fills[at]) @ w[at])
+                filled.append(len(fills) - len(at))
+            yield pd.DataFrame({"sample_id": b["sample_id"], "pcs": pcs, "n_filled": filled})
+
+    return rows.mapInPandas(project, "sample_id string, pcs array<double>, n_filled long")
 
 
 def project_vectors(rows: DataFrame, fit: DataFrame, col: str = "features") -> DataFrame:

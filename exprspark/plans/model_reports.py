@@ -15,10 +15,11 @@ from exprspark.sources.models import load_model, save_model, tables_equal
 from exprspark.sources.tables import Cohort
 
 
-def _projected(spark: SparkSession, root: str):
+def _projected(spark: SparkSession, root: str, model_pca: DataFrame | None = None, transform: str = "none"):
     c, d, ing = _ingest(spark, root)
     cells = ing.gene_cells().select("sample_id", F.col("row_key").alias("gene_id"), "value")
-    points = pca.pca_project_cells(cells, c.model_pca)
+    points = pca.pca_project_cells(cells, c.model_pca if model_pca is None else model_pca,
+                                   ing.chunks.select("sample_id"), transform)
     return c, ing, points
 
 
@@ -51,10 +52,21 @@ def assign_clusters(spark: SparkSession, root: str, sigma: float = mx.SIGMA) ->
     return mx.assign_clusters(points, c.model_components, sigma).drop("loglik")
 
 
-def score_delivery(spark: SparkSession, root: str, sigma: float = mx.SIGMA) -> DataFrame:
-    """Ingested samples with sheet label, cluster, probability, log likelihood and filled genes."""
-    c, ing, points = _projected(spark, root)
-    assigned = mx.assign_clusters(points, c.model_components, sigma)
+def score_delivery(spark: SparkSession, root: str, sigma: float = mx.SIGMA, model: str | None = None) -> DataFrame:
+    """Ingested samples with sheet label, cluster, probability, log likelihood and filled genes.
+
+    Scores with the cohort's own model tables, or with those that training saved in the folder
+    ``model``; the latter bring their own feature transform, gap values and ``sigma``.
+    """
+    if model is None:
+        c, ing, points = _projected(spark, root)
+        components = c.model_components
+    else:
+        saved = load_model(spark, model, ["model_pca", "gene_fill", "model_components", "params"])
+        params = saved["params"].first()
+        sigma, components = params.sigma, saved["model_components"]
+        _, ing, points = _projected(spark, root, saved["model_pca"].join(saved["gene_fill"], "gene_id"), params.transform)
+    assigned = mx.assign_clusters(points, components, sigma)
     return (points.select("sample_id", "n_filled").join(assigned, "sample_id")
             .join(ing.sheet.select("sample_id", "cancer"), "sample_id", "left")
             .select("sample_id", "cancer", "cluster", "prob", "loglik", "n_filled"))

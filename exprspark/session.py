@@ -6,13 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-
-# Longest plan description Spark builds for a query.  Plans that carry a gene list
-# as a literal repeat it in every node, and an unbounded description of a deep,
-# cached model-fitting plan can exhaust the driver heap.
-PLAN_STRING_LIMIT = 1 << 20
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "exprspark") -> SparkSession:
@@ -32,7 +26,6 @@ def local_session(cores: int = 8, app: str = "exprspark") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.sql.maxPlanStringLength", str(PLAN_STRING_LIMIT))
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -67,3 +60,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for intermediate tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the checkpoint folder and read back, so that later jobs start from there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

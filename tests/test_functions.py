@@ -11,7 +11,7 @@ def test_numeric_cleaning_table(spark):
     cases = {
         "1.5": 1.5, " 1.5 ": 1.5, "\t7.25\t": 7.25, "0": 0.0, "-2": -2.0, "1e3": 1000.0, "1E3": 1000.0,
         "": None, "NA": None, "NaN": None, "abc": None, "1d": None, "0x1p3": None, "1_000": None,
-        "1,5": None, "inf": None, "Infinity": None, "1e40": None,
+        "1,5": None, "inf": None, "Infinity": None, "1e40": None, "1.5\r": None, "1.5\n": None, "1.5\u2028": None,
     }
     df = spark.createDataFrame([(k,) for k in cases], "v string")
     got = {r.v: (r.n, r.f) for r in df.select("v", parse_number("v").alias("n"),
@@ -45,3 +45,10 @@ def test_labels_and_keywords(spark):
     kw = spark.createDataFrame([("Cancer_9",), ("cancer_x",), ("Gene_ID",), ("s01",), ("Tissue Type",)], "s string")
     assert [r.k for r in kw.select(first_keyword("s").alias("k")).collect()] == [
         "cancer", "cancer", "gene_id", None, "tissue type"]
+
+
+def test_cells_of_any_length_are_split(spark):
+    long = "x" * 1_000_000
+    rows = [(f'a,"{long}",b',), (f'"stray,{long},c',), (f'"{long[:500_000]}""{long[:499_000]}",d',)]
+    got = [r.c for r in spark.createDataFrame(rows, "line string").select(split_csv_line("line").alias("c")).collect()]
+    assert got == [["a", long, "b"], ['"stray', long, "c"], [f'{long[:500_000]}"{long[:499_000]}', "d"]]

@@ -10,6 +10,7 @@ import pytest
 from exprspark.operators import evaluate as ev
 from exprspark.operators import mixture as mx
 from exprspark.operators import pca
+from exprspark.plans import model_reports, training
 
 
 def _vectors(spark, rows):
@@ -96,3 +97,37 @@ def test_fit_objective_rises_and_recovers_planted_classes(spark):
         spark.createDataFrame([(s, c) for s, _, c in rows], "sample_id string, class_id int"), "sample_id")
     acc = ev.cluster_accuracy(asg, ev.cluster_label_map(asg, comps)).first()
     assert acc.accuracy == 100.0
+
+
+def test_projection_keeps_samples_without_genes_of_the_model(spark):
+    model = spark.createDataFrame([("G1", 1.0, [1.0, 0.0]), ("G2", 2.0, [0.0, 2.0])], "gene_id string, mean double, loadings array<double>")
+    cells = spark.createDataFrame([("s1", "G1", "3"), ("s1", "G2", "NA"), ("s2", "G9", "5")], "sample_id string, gene_id string, value string")
+    samples = spark.createDataFrame([("s1",), ("s2",), ("s3",)], "sample_id string")
+    got = {r.sample_id: (r.pcs, r.n_filled) for r in pca.pca_project_cells(cells, model, samples).collect()}
+    assert got == {"s1": ([2.0, 0.0], 1), "s2": ([0.0, 0.0], 2), "s3": ([0.0, 0.0], 2)}
+    # With a fill value, gaps count as that value; numbers and fills are transformed alike.
+    filled = model.selectExpr("*", "0.0D as fill")
+    got = pca.pca_project_cells(cells, filled, samples, "log1p").where("sample_id = 's1'").first()
+    assert np.allclose(got.pcs, [math.log(4) - 1, -4.0])
+
+
+def test_wide_matrices_are_reduced_by_the_same_method(spark):
+    rng = np.random.default_rng(2)
+    train = _vectors(spark, np.outer(rng.normal(size=8), rng.normal(size=2100)) + 0.01 * rng.normal(size=(8, 2100)))
+    narrow = _vectors(spark, rng.normal(size=(9, 4)))
+    for rows in (train, narrow):
+        same = pca.pca_fit_randomized(rows, 2, seed=7).orderBy("component").collect()
+        assert training.fit_projection(rows, 2, seed=7).orderBy("component").collect() == same
+
+
+def test_a_saved_model_classifies_a_delivery(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.01"
+    rows = training.train_and_classify_delivery(spark, folder, str(tmp_path / "model")).collect()
+    judged = [r.correct for r in rows if r.correct is not None]
+    assert len(rows) == model_reports.pca_project(spark, folder).count()
+    assert sum(judged) >= 0.85 * len(judged)
+
+
+def test_training_points_start_from_a_written_table(spark, data_dir):
+    points = training._train_points(spark, f"{data_dir}/sf0.001", 5, 1)
+    assert len(points._jdf.queryExecution().toString()) < 5_000
