@@ -42,12 +42,14 @@ def _null_token(c):
     return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
 
 
-def scan_matrix_chunks(chunk_lines: DataFrame) -> DataFrame:
-    """Long cells of all chunks: one row per data line and header column."""
-    lines = chunk_files(chunk_lines)
-    headers = (lines.filter(F.col("line_no") == 0)
+def scan_matrix_chunks(chunk_lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
+    """Long cells of all chunks: one row per data line and header column.
+
+    ``header_lines`` are the lines 0, if the caller already has them.
+    """
+    headers = (chunk_files(chunk_lines if header_lines is None else header_lines).filter(F.col("line_no") == 0)
                .select("chunk_file", F.slice("cells", 2, 1 << 30).alias("ids")))
-    body = lines.filter(F.col("line_no") > 0)
+    body = chunk_files(chunk_lines).filter(F.col("line_no") > 0)
     cells = (body.join(headers, "chunk_file")
              .select("chunk_file", "line_no", F.element_at("cells", 1).alias("row_key"), "cells",
                      F.posexplode("ids").alias("j", "sample_id")))

@@ -86,9 +86,17 @@ class Delivery:
         self.file_index = file_index
         self.file_lines = file_lines
         self.persist = persist
+        self.kept = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        if self.persist:
+            self.kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    def release(self) -> None:
+        """Drop the kept tables; a long-running job calls this when it is done with the delivery."""
+        while self.kept:
+            self.kept.pop().unpersist()
 
     @cached_property
     def files(self) -> DataFrame:
@@ -182,6 +190,7 @@ class Delivery:
         """Per file with a gene_id column and gene rows: comparison with the (strict) axis."""
         axis = self.axis(True) if axis is None else axis
         ax = measured(axis.select(F.col("gene_pos").alias("pos"), F.col("gene_id").alias("axis_id")))
+        self.kept.append(ax)
         axis_len = F.lit(ax.count()).cast("long")
         eligible = self.facts.filter(F.col("has_gene_id") & (F.col("n_gene_rows") > 0)).select("path", "sample_id")
         rows = self.positioned_rows.join(eligible.select("path"), "path", "left_semi")

@@ -17,6 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,24 +56,26 @@ def stick_breaking_weights(components: DataFrame) -> DataFrame:
                     .otherwise(F.col("beta") * F.col("_prior")).alias("weight_standard"))
 
 
-def _component_arrays(components: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The K components ordered by k: ids, ln standard weights and the K x D means (model-sized)."""
+def load_components(components: DataFrame) -> Broadcast:
+    """The K components ordered by k, sent to the executors: ids, ln standard weights and the K x D means.
+
+    Scoring functions take the result in place of the table, so that a stream loads its model once.
+    """
     w = stick_breaking_weights(components).join(components.select("k", "mean"), "k").orderBy("k").collect()
     ks = np.asarray([int(r.k) for r in w], dtype=np.int32)
     lnw = np.asarray([math.log(r.weight_standard) if r.weight_standard > 0 else -1e300 for r in w], dtype=float)
     means = np.asarray([r.mean for r in w], dtype=float).reshape(len(w), -1)
-    return ks, lnw, means
+    return components.sparkSession.sparkContext.broadcast((ks, lnw, means))
 
 
-def _scores(points: DataFrame, components: DataFrame, sigma: float) -> DataFrame:
+def _scores(points: DataFrame, components: DataFrame | Broadcast, sigma: float) -> DataFrame:
     """Per sample the array of (k, log_density, score) over all components.
 
     The K x D means are broadcast once and every Arrow batch of samples is
     scored with NumPy, one component at a time, so the plan stays small however
     many components and dimensions the model has.
     """
-    spark = points.sparkSession
-    bc = spark.sparkContext.broadcast(_component_arrays(components))
+    bc = components if isinstance(components, Broadcast) else load_components(components)
     log_norm = math.log(2 * math.pi * sigma ** 2)
 
     def score(batches):
@@ -103,7 +106,7 @@ def component_log_density(points: DataFrame, components: DataFrame, sigma: float
                     F.col("c.score").alias("score")))
 
 
-def _with_loglik(points: DataFrame, components: DataFrame, sigma: float) -> DataFrame:
+def _with_loglik(points: DataFrame, components: DataFrame | Broadcast, sigma: float) -> DataFrame:
     s = _scores(points, components, sigma).withColumn("s", F.transform("comp", lambda c: c["score"]))
     mx = F.array_max("s")
     lse = mx + F.log(F.aggregate(F.transform("s", lambda x: F.exp(x - mx)), F.lit(0.0), lambda a, b: a + b))
@@ -112,18 +115,12 @@ def _with_loglik(points: DataFrame, components: DataFrame, sigma: float) -> Data
 
 def mixture_log_likelihood(points: DataFrame, components: DataFrame, sigma: float = SIGMA) -> DataFrame:
     """Per sample log-sum-exp of the scores (stable under underflow) and the table total."""
-    ll = _with_loglik(points, components, sigma).select("sample_id", "loglik")
-    return ll.withColumn("total_loglik", F.sum("loglik").over(Window.partitionBy(F.lit(0))))
-
-
-def mixture_log_likelihood_total(points: DataFrame, components: DataFrame, sigma: float = SIGMA) -> DataFrame:
-    """Per-sample log likelihood with the total joined from a one-row aggregate."""
     ll = _with_loglik(points, components, sigma).select("sample_id", "loglik").cache()
     total = ll.agg(F.sum("loglik").alias("total_loglik")).first().total_loglik
     return ll.withColumn("total_loglik", F.lit(total).cast("double"))
 
 
-def assign_clusters(points: DataFrame, components: DataFrame, sigma: float = SIGMA) -> DataFrame:
+def assign_clusters(points: DataFrame, components: DataFrame | Broadcast, sigma: float = SIGMA) -> DataFrame:
     """Posterior probabilities per component, the likeliest component (lowest k on ties) and its probability."""
     s = _with_loglik(points, components, sigma)
     probs = F.transform("s", lambda x: F.exp(x - F.col("loglik")))

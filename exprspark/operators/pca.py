@@ -7,8 +7,11 @@ first: MLlib's ``PCAModel.transform`` does not.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -149,7 +152,27 @@ def transformed(x: np.ndarray, transform: str) -> np.ndarray:
     return np.sign(x) * np.log1p(np.abs(x))
 
 
-def pca_project_cells(cells: DataFrame, model_pca: DataFrame, samples: DataFrame | None = None,
+@dataclass
+class Projection:
+    """A saved projection on the executors: loadings, gap values and their share, and each gene's place."""
+
+    shared: Broadcast
+    places: DataFrame
+    transform: str
+
+
+def load_projection(model_pca: DataFrame, transform: str = "none") -> Projection:
+    """Read a saved projection once, for any number of ``pca_project_cells``."""
+    model = model_pca.orderBy("gene_id").toPandas()
+    mean = model["mean"].to_numpy(float)
+    loadings = np.vstack(model["loadings"]).astype(float) if len(model) else np.zeros((0, 0))
+    fill = transformed(model["fill"].to_numpy(float), transform) if "fill" in model else mean
+    spark = model_pca.sparkSession
+    places = spark.createDataFrame([(g, i) for i, g in enumerate(model["gene_id"])], "gene_id string, place int")
+    return Projection(spark.sparkContext.broadcast((loadings, fill, (fill - mean) @ loadings)), places, transform)
+
+
+def pca_project_cells(cells: DataFrame, model_pca: DataFrame | Projection, samples: DataFrame | None = None,
                       transform: str = "none") -> DataFrame:
     """Project samples given as long gene cells onto a saved projection.
 
@@ -160,17 +183,12 @@ def pca_project_cells(cells: DataFrame, model_pca: DataFrame, samples: DataFrame
     without any gene of the model; by default those of ``cells``.
 
     A sample's numbers are gathered into one row, and each batch of rows is multiplied with the
-    loadings.  The model is read once by the caller: genes x dimensions.
+    loadings.  Only the model passes through the driver: genes x dimensions.
     """
-    model = model_pca.orderBy("gene_id").toPandas()
-    mean = model["mean"].to_numpy(float)
-    loadings = np.vstack(model["loadings"]).astype(float) if len(model) else np.zeros((0, 0))
-    fill = transformed(model["fill"].to_numpy(float), transform) if "fill" in model else mean
-    spark = cells.sparkSession
-    shared = spark.sparkContext.broadcast((loadings, fill, (fill - mean) @ loadings))
-    places = spark.createDataFrame([(g, i) for i, g in enumerate(model["gene_id"])], "gene_id string, place int")
+    model = model_pca if isinstance(model_pca, Projection) else load_projection(model_pca, transform)
+    shared, transform = model.shared, model.transform
 
-    found = (cells.join(places, "gene_id").withColumn("number", parse_number("value"))
+    found = (cells.join(model.places, "gene_id").withColumn("number", parse_number("value"))
              .where(F.col("number").isNotNull()).groupBy("sample_id")
              .agg(F.collect_list("place").alias("places"), F.collect_list("number").alias("numbers")))
     samples = cells.select("sample_id") if samples is None else samples.select("sample_id")

@@ -18,19 +18,20 @@ class ChunkCohort:
     """Chunk lines of one folder with the scanned cells shared by every report."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.lines = Cohort(spark, root).chunk_lines
-        # The scan feeds the catalogue, labels, split and assembly; keep it once computed.
-        self.cells = ch.scan_matrix_chunks(self.lines).persist(StorageLevel.MEMORY_AND_DISK)
+        lines = Cohort(spark, root).chunk_lines
+        # Header lines and cells feed the catalogue, labels, split and assembly; keep them once computed.
+        self.headers = lines.filter(F.col("line_no") == 0).persist(StorageLevel.MEMORY_AND_DISK)
+        self.cells = ch.scan_matrix_chunks(lines, self.headers).persist(StorageLevel.MEMORY_AND_DISK)
         self._labels = None
         self._split = None
 
     def labels(self) -> DataFrame:
         if self._labels is None:
-            self._labels = ch.chunk_labels(self.lines, self.cells).persist(StorageLevel.MEMORY_AND_DISK)
+            self._labels = ch.chunk_labels(self.headers, self.cells).persist(StorageLevel.MEMORY_AND_DISK)
         return self._labels
 
     def merged(self, samples: DataFrame | None = None) -> DataFrame:
-        return ch.merge_chunk_rows(self.lines, self.cells, samples)
+        return ch.merge_chunk_rows(self.headers, self.cells, samples)
 
     def split(self, seed: int = sp.SEED) -> DataFrame:
         if seed != sp.SEED:

@@ -43,7 +43,7 @@ def component_log_density(spark: SparkSession, root: str, sigma: float = mx.SIGM
 def mixture_log_likelihood(spark: SparkSession, root: str, sigma: float = mx.SIGMA) -> DataFrame:
     """Per-sample log likelihood under the saved mixture and the total over samples."""
     c, _, points = _projected(spark, root)
-    return mx.mixture_log_likelihood_total(points, c.model_components, sigma)
+    return mx.mixture_log_likelihood(points, c.model_components, sigma)
 
 
 def assign_clusters(spark: SparkSession, root: str, sigma: float = mx.SIGMA) -> DataFrame:

@@ -1,56 +1,91 @@
 """A Parquet table kept as numbered snapshots, so a replace is atomic for readers.
 
-Each commit writes a complete new snapshot folder ``version=<n>``; Spark marks a
-finished write with ``_SUCCESS``.  Readers take the highest finished snapshot, so
-a crash mid-write leaves the previous snapshot in force and never exposes half
-of an update.  Upserts replace whole keys: every row of a key in the update
-replaces every row of that key in the table.
+Rows lie in buckets by the hash of their key.  A snapshot is a short manifest that names, for each
+bucket, the folder holding its rows; it is written last, and Spark marks a finished write with
+``_SUCCESS``.  Readers take the highest finished snapshot, so a crash leaves the previous one in
+force.  An upsert replaces whole keys and rewrites only the buckets that hold them; the other
+buckets are shared with the snapshot before.  One writer at a time.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Buckets of a new table; a snapshot lists at most this many folders.
+BUCKETS = 64
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+    def _snapshots(self) -> dict[int, bool]:
+        """Number of every snapshot begun, and whether it was finished."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        root = hadoop.Path(f"{self.path}/snapshots")
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return {}
+        folders = [s.getPath() for s in fs.listStatus(root)]
+        return {int(p.getName().split("=")[1]): fs.exists(hadoop.Path(p, "_SUCCESS")) for p in folders}
 
     def versions(self) -> list[int]:
         """Finished snapshot numbers, ascending."""
-        root, fs, jvm = self._fs()
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return sorted(n for n, finished in self._snapshots().items() if finished)
+
+    def _manifest(self) -> dict | None:
+        finished = self.versions()
+        if not finished:
+            return None
+        return json.loads(self.spark.read.text(f"{self.path}/snapshots/version={finished[-1]}").first().value)
+
+    def _rows(self, manifest: dict, buckets: set[str] | None = None) -> DataFrame:
+        schema = T.StructType.fromJson(manifest["schema"])
+        folders = [f"{self.path}/{folder}/bucket={b}" for b, folder in manifest["folders"].items()
+                   if buckets is None or b in buckets]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
     def read(self) -> DataFrame | None:
-        v = self.versions()
-        return self.spark.read.parquet(f"{self.path}/version={v[-1]}") if v else None
+        """Rows of the last finished snapshot; None before the first."""
+        manifest = self._manifest()
+        return None if manifest is None else self._rows(manifest)
+
+    def _write(self, df: DataFrame, buckets: int, kept: dict[str, str]) -> int:
+        """Write ``df`` as new buckets, then the snapshot that joins them with the ``kept`` ones."""
+        folder = f"data/{uuid.uuid4().hex}"
+        # Rebalancing splits a bucket that is far larger than the others.
+        (df.withColumn("bucket", F.pmod(F.hash(self.key), F.lit(buckets))).hint("rebalance", "bucket")
+         .write.partitionBy("bucket").parquet(f"{self.path}/{folder}"))
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        root = hadoop.Path(f"{self.path}/{folder}")
+        names = [s.getPath().getName() for s in root.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(root)]
+        new = {n.split("=")[1]: folder for n in names if n.startswith("bucket=")}
+        manifest = {"schema": json.loads(df.schema.json()), "buckets": buckets, "folders": {**kept, **new}}
+        number = max(self._snapshots(), default=0) + 1
+        self.spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.text(
+            f"{self.path}/snapshots/version={number}")
+        return number
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next snapshot and return its number."""
-        v = self.versions()
-        n = (v[-1] + 1) if v else 1
-        df.write.mode("errorifexists").parquet(f"{self.path}/version={n}")
-        return n
+        return self._write(df, self.buckets, {})
 
-    def upsert(self, update: DataFrame, key: str) -> int:
+    def upsert(self, update: DataFrame) -> int:
         """Replace every key present in ``update`` by its rows there; keep the other keys."""
-        current = self.read()
-        if current is None:
+        manifest = self._manifest()
+        if manifest is None:
             return self.commit(update)
-        keys = update.select(key).distinct()
-        merged = current.join(keys, key, "left_anti").unionByName(update.select(*current.columns))
-        return self.commit(merged)
+        keys = update.select(self.key).distinct()
+        bucket = F.pmod(F.hash(self.key), F.lit(manifest["buckets"])).cast("string")
+        touched = {r[0] for r in keys.select(bucket).distinct().collect()}
+        current = self._rows(manifest, touched)
+        merged = current.join(keys, self.key, "left_anti").select(*current.columns).unionByName(update.select(*current.columns))
+        return self._write(merged, manifest["buckets"], {b: f for b, f in manifest["folders"].items() if b not in touched})
