@@ -190,7 +190,6 @@ class Delivery:
         """Per file with a gene_id column and gene rows: comparison with the (strict) axis."""
         axis = self.axis(True) if axis is None else axis
         ax = measured(axis.select(F.col("gene_pos").alias("pos"), F.col("gene_id").alias("axis_id")))
-        self.kept.append(ax)
         axis_len = F.lit(ax.count()).cast("long")
         eligible = self.facts.filter(F.col("has_gene_id") & (F.col("n_gene_rows") > 0)).select("path", "sample_id")
         rows = self.positioned_rows.join(eligible.select("path"), "path", "left_semi")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exprspark.session import written
+
 # Rows per block in ``ordinal_within``; bounds the rows one window task sorts per group.
 BLOCK_ROWS = 1 << 16
 
@@ -55,14 +57,12 @@ def ordinal_within(df: DataFrame, keys: list[str], order_col: str, name: str,
 
 
 def measured(df: DataFrame) -> DataFrame:
-    """Keep a small, reused table (a gene axis, a model) in memory, so that Spark knows its size.
+    """Write a small, reused table (a gene axis, a split) to the checkpoint folder, so that Spark knows its size.
 
     Joins then broadcast it while its bytes are below ``spark.sql.autoBroadcastJoinThreshold``
-    and shuffle it beyond that.
+    and shuffle it beyond that.  Plans that use it start from the written table, and so stay short.
     """
-    df = df.cache()
-    df.count()
-    return df
+    return written(df, "measured")
 
 
 def value_list(df: DataFrame, col: str) -> Column:

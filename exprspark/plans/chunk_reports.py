@@ -11,6 +11,7 @@ from exprspark.functions.numeric import parse_number
 from exprspark.operators import chunks as ch
 from exprspark.operators import cleaning as cl
 from exprspark.operators import split as sp
+from exprspark.operators.ordering import measured
 from exprspark.sources.tables import Cohort
 
 
@@ -27,7 +28,7 @@ class ChunkCohort:
 
     def labels(self) -> DataFrame:
         if self._labels is None:
-            self._labels = ch.chunk_labels(self.headers, self.cells).persist(StorageLevel.MEMORY_AND_DISK)
+            self._labels = measured(ch.chunk_labels(self.headers, self.cells))
         return self._labels
 
     def merged(self, samples: DataFrame | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ class ChunkCohort:
         if seed != sp.SEED:
             return sp.stratified_split(self.labels(), seed=seed)
         if self._split is None:
-            self._split = sp.stratified_split(self.labels(), seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+            self._split = measured(sp.stratified_split(self.labels(), seed=seed))
         return self._split
 
     def split_cells(self) -> DataFrame:
