@@ -17,16 +17,14 @@ class SheetConflictError(ValueError):
 def sample_sheet_clean(sample_sheet: DataFrame, check: bool = True) -> DataFrame:
     """Key and five attributes per sample; exact copies collapse, conflicts raise.
 
-    The check runs one aggregate over the sheet and brings back at most five
-    conflicting ids, so the error names them without moving the sheet.
+    The error gives the number of conflicting ids and names the first five.
     """
     clean = (sample_sheet.select(F.col("file_id").alias("sample_id"), *ATTRIBUTE_COLUMNS).distinct())
     if check:
-        bad = (clean.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n"))
-               .filter(F.col("n") > 1).select("sample_id").orderBy("sample_id").limit(5).collect())
-        if bad:
-            ids = ", ".join(repr(r.sample_id) for r in bad)
-            raise SheetConflictError(f"sample sheet lists conflicting rows for file id(s) {ids}")
+        bad = clean.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        if total := bad.count():
+            ids = ", ".join(repr(r.sample_id) for r in bad.orderBy("sample_id").limit(5).collect())
+            raise SheetConflictError(f"sample sheet lists conflicting rows for {total} file id(s), first {ids}")
     return clean
 
 

@@ -73,9 +73,10 @@ def stratified_quotas(labels: DataFrame, fraction: float = HOLDOUT_FRACTION,
 
 
 def _check_strict(quotas: DataFrame) -> None:
-    tiny = quotas.filter(F.col("n_c") == 1).select("cancer").limit(5).collect()
-    if tiny:
-        raise SplitError(f"class(es) with a single sample cannot be split: {[r.cancer for r in tiny]}")
+    tiny = quotas.filter(F.col("n_c") == 1)
+    if total := tiny.count():
+        first = [r.cancer for r in tiny.select("cancer").orderBy("cancer").limit(5).collect()]
+        raise SplitError(f"{total} class(es) with a single sample cannot be split, first {first}")
 
 
 def stratified_split(labels: DataFrame, seed: int = SEED, fraction: float = HOLDOUT_FRACTION,
