@@ -54,7 +54,9 @@ def scan_new(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[
     due = due.groupBy("blob", "version_id").agg(F.collect_set("kind").alias("kinds"))
     texts = (versions.select("version_id", F.coalesce("text", F.lit("")).alias("text"))
              .join(due, "version_id").where(blob_id(F.col("text")) == F.col("blob")))
-    found = texts.select("blob", F.explode(F.array(*map(_matches, rules))).alias("r")).where("r.due").select("blob", "r.*")
+    # A version stored in several equal rows is joined as often; one set of matches stays for each content.
+    found = (texts.select("blob", F.array(*map(_matches, rules)).alias("all")).dropDuplicates(["blob"])
+             .select("blob", F.explode("all").alias("r")).where("r.due").select("blob", "r.*"))
 
     # What lies between the matches has known lengths, which place the matches in the text.
     found = found.select("blob", "kind", "version", "least", F.posexplode_outer("found").alias("pos", "m"))
