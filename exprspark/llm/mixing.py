@@ -50,18 +50,42 @@ def leaf_budgets(leaves: DataFrame, total: float, targets: dict[str, dict[str, f
     share = None
     for depth, level in enumerate(LEVELS, 1):
         parents = LEVELS[:depth - 1]
-        nodes = leaves.groupBy(*LEVELS[:depth]).agg(F.sum("tokens").cast("double").alias("tokens")).where("tokens > 0")
-        if level in targets:
-            given = F.create_map(*(F.lit(x) for pair in targets[level].items() for x in pair))
-            weight = F.coalesce(F.try_element_at(given, F.col(level)), F.lit(UNLISTED))
-        else:
-            weight = F.pow("tokens", F.lit(TEMPER))
-        nodes = nodes.select("*", weight.cast("double").alias("weight"), (F.col("tokens") * max_epochs).alias("most"))
+        nodes = _nodes(leaves, depth, targets, max_epochs)
         nodes = nodes.withColumn("given", F.lit(float(total))) if share is None else nodes.join(share, parents)
         share = _fill(nodes, parents, level).select(*LEVELS[:depth], F.col("budget").alias("given"))
     return leaves.join(share, LEVELS, "left").withColumn("budget", F.coalesce("given", F.lit(0.0))).drop("given")
 
 
+def _nodes(leaves: DataFrame, depth: int, targets: dict[str, dict[str, float]], max_epochs: int) -> DataFrame:
+    # The nodes of a level that hold tokens, with their weight and the most that they can give.
+    level = LEVELS[depth - 1]
+    nodes = leaves.groupBy(*LEVELS[:depth]).agg(F.sum("tokens").cast("double").alias("tokens")).where("tokens > 0")
+    if level in targets:
+        given = F.create_map(*(F.lit(x) for pair in targets[level].items() for x in pair))
+        weight = F.coalesce(F.try_element_at(given, F.col(level)), F.lit(UNLISTED))
+    else:
+        weight = F.pow("tokens", F.lit(TEMPER))
+    return nodes.select("*", weight.cast("double").alias("weight"), (F.col("tokens") * max_epochs).alias("most"))
+
+
+def least_total(leaves: DataFrame, min_epochs: int, targets: dict[str, dict[str, float]] = TARGETS,
+                max_epochs: int = MAX_EPOCHS) -> float:
+    """The smallest total whose budgets use every leaf for ``min_epochs``.
+
+    The leaf furthest above its target share gets exactly that, and the others grow with it as far
+    as ``max_epochs`` allows.  From the leaves up, the child that needs most for its weight
+    sets the level to which its siblings are filled.
+    """
+    needs = leaves.where("tokens > 0").select(*LEVELS, (F.col("tokens") * float(min_epochs)).alias("need"))
+    for depth in range(len(LEVELS), 0, -1):
+        parents = LEVELS[:depth - 1]
+        nodes = _nodes(leaves, depth, targets, max_epochs).join(needs, LEVELS[:depth])
+        family = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
+        nodes = nodes.withColumn("height", F.max(F.col("need") / F.col("weight")).over(family))
+        needs = nodes.groupBy(*parents).agg(F.sum(F.least("most", F.col("height") * F.col("weight"))).alias("need"))
+    return float(needs.first()[0] or 0)
+
+
 def _fill(nodes: DataFrame, parents: list[str], level: str) -> DataFrame:
     # Children in the order in which they run dry: each is full if an equal level over it and
     # all later ones would exceed what it has.  The first that is not full sets the level.
@@ -85,15 +109,18 @@ def mixing_plan(counted: DataFrame, total: float | None = None, targets: dict[st
     """What each leaf contributes: whole epochs, and the last turn taken of the one after.
 
     ``counted`` holds ``doc_id``, ``tokens`` and the columns of ``LEVELS``.  ``total`` is the
-    number of tokens wanted, by default as many as there are.  Every leaf is used for at least
-    ``min_epochs``, which may exceed its budget.
+    number of tokens wanted, by default as many as there are, or as many as it takes to use every
+    leaf for ``min_epochs`` at its target weight.  A given total may be too small for
+    ``min_epochs``, which then exceed the budgets.
 
     The prefix of the last epoch is found in two steps, so that no leaf is sorted as a whole:
     sums over 4,096 ranges of turns give the range in which the budget ends, and only the
     documents of that range are put in order.
     """
     leaves = save(counted.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")), "leaves")
-    if total is None:
+    if total is None and min_epochs:
+        total = least_total(leaves, min_epochs, targets, max_epochs)
+    elif total is None:
         total = float(leaves.agg(F.sum("tokens")).first()[0] or 0)
     budget = F.greatest("budget", F.col("tokens") * F.lit(float(min_epochs)))
     # A hair is added so that rounding never leaves the last document of an epoch out.
@@ -117,6 +144,16 @@ def mixing_plan(counted: DataFrame, total: float | None = None, targets: dict[st
     return plan.join(last, LEVELS, "left").withColumn("last_turn", F.coalesce("last_turn", F.lit(-1))).drop("rest")
 
 
+def shares_reached(plan: DataFrame, targets: dict[str, dict[str, float]] = TARGETS) -> DataFrame:
+    """Per leaf of a plan: ``tokens``, ``budget``, and its ``target`` and ``reached`` share of all tokens used."""
+    used = plan.where("tokens > 0").select(*LEVELS, "tokens", "budget")
+    leaves = used.drop("budget")
+    # A total of one token exhausts no leaf, so its budgets are the targets.
+    return (leaf_budgets(leaves, 1.0, targets).withColumnRenamed("budget", "target")
+            .join(used.select(*LEVELS, "budget"), LEVELS).crossJoin(used.agg(F.sum("budget").alias("all")))
+            .select(*LEVELS, "tokens", "budget", "target", (F.col("budget") / F.col("all")).alias("reached")))
+
+
 def times_used() -> Column:
     """How often the plan's leaf uses a document."""
     return F.col("epochs") + (turn(F.col("epochs"), F.col("doc_id")) <= F.col("last_turn")).cast("int")
@@ -142,6 +179,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """``docs`` with the documents of under-weighted sources repeated, none left out.
 
+    The source furthest above its target weight is used once, and the others as often as their
+    weights ask for, up to ``MAX_EPOCHS``; ``shares_reached`` tells how close they come.
     Every column is kept; a document used several times appears in as many rows.
     """
     plan = mixing_plan(count_documents(docs), min_epochs=1)

@@ -64,6 +64,19 @@ def test_each_leaf_takes_a_prefix_of_its_last_epoch(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixing_reaches_the_target_weights(spark):
+    rows = [(i, "w " * 10, "en" if i < 40 else "de", "src0", 20) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    used = {r.lang: r["count"] * 10 for r in mixing.mix(docs).groupBy("lang").count().collect()}
+    assert used == {"en": 1500, "de": 600}
+    plan = mixing.mixing_plan(mixing.count_documents(docs), min_epochs=1)
+    shares = {r.lang: (r.target, r.reached) for r in mixing.shares_reached(plan).collect()}
+    assert shares["en"] == pytest.approx((5 / 7, 5 / 7)) and shares["de"] == pytest.approx((2 / 7, 2 / 7))
+    # With two epochs at most, English ends at 800 tokens and German stays whole.
+    plan = mixing.mixing_plan(mixing.count_documents(docs), min_epochs=1, max_epochs=2)
+    assert {r.lang: r.budget for r in plan.collect()} == pytest.approx({"en": 800, "de": 600})
+
+
 def test_pipeline_over_a_small_folder(spark, docs_of, tmp_path):
     rng = random.Random(5)
     clean = [" ".join("".join(rng.choice("aeilnrst") for _ in range(6)) for _ in range(80)) for _ in range(60)]
