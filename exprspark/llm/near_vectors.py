@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -17,42 +16,68 @@ from exprspark.llm.components import connected_components
 from exprspark.llm.vectors import directions, matrix, usable
 
 LEAST_COSINE = 0.9
-# Caps that a vector falls into on average, and vectors of a cap on average.
-CAPS, CAP_SIZE = 16, 100
+# Share of pairs of just the least cosine that may be missed; closer pairs are missed more rarely.
+MISSED = 0.001
+# Caps of each codebook that a vector belongs to, and vectors of a cap on average.
+CAPS, CAP_SIZE = 4, 100
+# Random pairs on which the miss rate of a codebook is measured.
+TRIALS = 1000
 # Vectors compared with one another at once.
 BLOCK = 512
 
 
-@lru_cache(maxsize=4)
-def codebook(size: int, codes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@lru_cache(maxsize=32)
+def codebook(size: int, codes: int, book: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random rotation and two codes of random unit vectors, one for each half of the dimensions."""
-    rng = np.random.default_rng(size)
+    rng = np.random.default_rng([size, book])
     turn = np.linalg.qr(rng.standard_normal((size, size)))[0]
     halves = [directions(rng.standard_normal((codes, n))) * math.sqrt(n) for n in (size - size // 2, size // 2) if n]
-    return turn, halves[0], halves[1] if len(halves) > 1 else np.zeros((codes, 1))
+    return turn, halves[0], halves[1] if len(halves) > 1 else np.zeros((codes, 0))
 
 
-def caps(unit: np.ndarray, codes: int, wanted: int = CAPS) -> list[np.ndarray]:
-    """Numbers of all caps that each unit vector falls into, in ascending order.
+def caps(unit: np.ndarray, codes: int, books: int = 1) -> np.ndarray:
+    """Numbers of the ``CAPS`` nearest caps of each codebook, one row for each unit vector.
 
-    A cap's direction joins one word of each code, so there are ``codes ** 2`` caps.  A vector
-    is in a cap when its products with the two words add up to the threshold.  Both lists of
-    products are sorted, and only words that can reach the threshold with the best of the other
-    code are combined.
+    A cap's direction joins one word of each code, so a codebook has ``codes ** 2`` caps.  The
+    nearest ones join words that are among the best ``CAPS`` of their own code.
     """
-    turn, first, second = codebook(unit.shape[1], codes)
-    turned = unit @ turn
-    split = first.shape[1]
-    threshold = NormalDist().inv_cdf(1 - min(0.5, wanted / codes**2))
-    a = turned[:, :split] @ first.T
-    b = turned[:, split:] @ second.T if second.shape[1] == turned.shape[1] - split else np.zeros_like(a)
     out = []
-    for x, y in zip(a, b):
-        left = np.flatnonzero(x + y.max() >= threshold)
-        right = np.flatnonzero(y + x.max() >= threshold)
-        i, j = np.nonzero(x[left][:, None] + y[right] >= threshold)
-        out.append(left[i] * codes + right[j])
-    return out
+    for book in range(books):
+        turn, first, second = codebook(unit.shape[1], codes, book)
+        turned = unit @ turn
+        split = first.shape[1]
+        near = []
+        for products in (turned[:, :split] @ first.T, turned[:, split:] @ second.T):
+            best = np.argsort(-products, axis=1, kind="stable")[:, :CAPS]
+            near.append((best, np.take_along_axis(products, best, axis=1)))
+        (i, x), (j, y) = near
+        both = (x[:, :, None] + y[:, None, :]).reshape(len(unit), -1)
+        best = np.argsort(-both, axis=1, kind="stable")[:, :CAPS]
+        out.append(book * codes**2 + np.take_along_axis(i, best // CAPS, axis=1) * codes
+                   + np.take_along_axis(j, best % CAPS, axis=1))
+    return np.concatenate(out, axis=1)
+
+
+@lru_cache(maxsize=32)
+def books_needed(size: int, codes: int, least: float) -> int:
+    """How many codebooks miss at most ``MISSED`` of the pairs whose cosine is ``least``.
+
+    Codebooks are turned at random, so each misses any such pair with the same probability,
+    whatever the data, and independently of the others.
+    """
+    if size == 1:
+        return 1
+    rng = np.random.default_rng(size)
+    one, other = (directions(rng.standard_normal((TRIALS, size))) for _ in range(2))
+    other = directions(other - (other * one).sum(axis=1, keepdims=True) * one)
+    a, b = caps(one, codes), caps(least * one + math.sqrt(max(0.0, 1 - least**2)) * other, codes)
+    apart = TRIALS - int((a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).sum())
+    return math.ceil(math.log(MISSED) / math.log((apart + 1) / (TRIALS + 2)))
+
+
+def codes_for(rows: int) -> int:
+    """Words of each code at which a cap holds ``CAP_SIZE`` of ``rows`` vectors on average."""
+    return max(16, math.ceil(math.sqrt(rows * CAPS / CAP_SIZE)))
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
@@ -62,13 +87,15 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     many other vectors are linked directly, and the smallest id reachable.  Vectors without a
     direction (see ``usable``) link with nothing; rows of equal id and vector count as copies.
 
+    The number of codebooks follows the number of vectors, so that at any size at most
+    ``MISSED`` of the pairs at ``least`` are missed.
     Equal vectors are compared once and counted as often as they occur.  Vectors that share a
     cap are compared in double precision, in blocks when there are many; a pair that shares
     several caps counts in the one of smallest number.  Blocks return counts and links to a
     smallest member, never all pairs.
     """
     copies = save(usable(vectors, "id", "v").groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    codes = max(16, math.ceil(math.sqrt(copies.count() * CAPS / CAP_SIZE)))
+    codes = codes_for(copies.count())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,7 +105,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 unit = directions(np.array(lists.take(pa.array(rows)).to_pylist()))
-                for row, own in zip(rows, caps(unit, codes)):
+                for row, own in zip(rows, caps(unit, codes, books_needed(int(size), codes, least))):
                     found[row] = own
             yield pa.record_batch([batch.column("id"), batch.column("copies"), lists, pa.array(found, pa.list_(pa.int64()))],
                                   names=["id", "copies", "v", "caps"])

@@ -40,6 +40,17 @@ def test_nearest_equal_brute_force(spark, made_up, monkeypatch):
     assert nearest.nearest(usable.limit(0), usable).count() == 0
 
 
+@pytest.mark.parametrize("rows", [2_000, 20_000, 200_000, 2_000_000])
+def test_close_pairs_share_a_cap_at_any_table_size(rows):
+    rng = np.random.default_rng(rows)
+    one, other = (vectors.directions(rng.standard_normal((2000, 64))) for _ in range(2))
+    other = vectors.directions(other - (other * one).sum(axis=1, keepdims=True) * one)
+    codes = near_vectors.codes_for(rows)
+    books = near_vectors.books_needed(64, codes, 0.9)
+    a, b = (near_vectors.caps(v, codes, books) for v in (one, 0.9 * one + np.sqrt(0.19) * other))
+    assert np.mean((a[:, :, None] == b[:, None, :]).any(axis=(1, 2))) > 0.995
+
+
 def test_near_duplicates_equal_brute_force(spark, made_up, monkeypatch):
     rows, odd, cosine = made_up
     monkeypatch.setattr(near_vectors, "BLOCK", 16)
