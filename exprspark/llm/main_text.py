@@ -22,12 +22,14 @@ SILENT = {"head", "script", "style", "noscript", "template", "svg", "math", "ifr
           "video", "select", "textarea", "button", "datalist", "title"}
 AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 ARTICLE = {"article", "main"}
-# Words in class names, ids and roles that sites give to what surrounds an article.
+# Class names, ids and roles that sites give to what surrounds an article.
 HINTS = set("""ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
 complementary contentinfo cookie cookies consent disqus footer form gdpr header masthead menu modal nav navbar
 navigation newsletter notice notices pagination popup promo promotion recommended related replies search share
-sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
-NAME = re.compile(r"[a-z]+")
+sharing sidebar social sponsor sponsored subscribe toolbar widget
+comment-list comments-area cookie-banner cookie-bar cookie-consent cookie-notice footer-nav main-menu main-nav
+main-navigation nav-menu page-footer page-header primary-menu related-posts search-form share-buttons side-bar
+site-footer site-header site-nav site-navigation skip-link social-links top-bar widget-area""".split())
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # What markup says about a block weighs PRIOR, what its site's other pages show the rest.
 PRIOR = 0.6
@@ -39,8 +41,9 @@ class BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, path, silent, and what the markup says (0 around, 0.5 nothing, 1 article).
-        self.open: list[tuple[str, int, bool, float]] = [("", 0, False, 0.5)]
+        # Open elements: tag, path, silent, what the markup says (0 around, 0.5 nothing, 1 article),
+        # and whether an article may still begin below names that say otherwise.
+        self.open: list[tuple[str, int, bool, float, bool]] = [("", 0, False, 0.5, True)]
         self.blocks: list[tuple[int, int, float, str]] = []
         self.text: list[str] = []
         self.inner: list[str] = []
@@ -57,17 +60,21 @@ class BlockReader(HTMLParser):
         if tag not in BLOCKS and tag not in AROUND and tag not in SILENT:
             self.inner.append(tag)  # inline markup belongs to the look of its block
             return
-        _, path, silent, says = self.open[-1]
+        _, path, silent, says, may_begin = self.open[-1]
         own = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "style", "hidden", "aria-hidden")}
-        names = NAME.findall(" ".join(own.get(k, "") for k in ("class", "id", "role")).lower())
+        names = " ".join(own.get(k, "") for k in ("class", "id", "role")).lower().replace("_", "-").split()
         if "hidden" in own or own.get("aria-hidden") == "true" or HIDDEN.search(own.get("style", "")):
             silent = True
-        if tag in AROUND and not (tag == "header" and says == 1) or HINTS.intersection(names):
+        if tag in AROUND and not (tag == "header" and says == 1):
             says = 0.0
-        elif tag in ARTICLE and says:
-            says = 1.0
+            may_begin = may_begin and tag == "form"  # some sites wrap the whole page in a form
+        elif tag != "body" and HINTS.intersection(names):  # names of the body describe the page
+            says = 0.0
+        elif tag in ARTICLE and (says or may_begin):
+            # Articles further in, such as single comments, stay what their surroundings are.
+            says, may_begin = 1.0, False
         look = f"{path} {tag} {own.get('class', '')}".encode()
-        self.open.append((tag, xxhash.xxh3_64_intdigest(look) >> 1, silent or tag in SILENT, says))
+        self.open.append((tag, xxhash.xxh3_64_intdigest(look) >> 1, silent or tag in SILENT, says, may_begin))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in AROUND or tag in SILENT:
@@ -91,7 +98,7 @@ class BlockReader(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, path, _, says = self.open[-1]
+            _, path, _, says, _ = self.open[-1]
             look = xxhash.xxh3_64_intdigest(" ".join(self.inner).encode()) >> 1
             self.blocks.append((path, look, says, text))
         self.text, self.inner = [], []
@@ -132,11 +139,14 @@ def site_tree(blocks: DataFrame) -> DataFrame:
     The pages of a host are merged by path.  Content importance is the entropy of the texts found
     at a node, presentation importance that of their inline markup, each as a share of the most
     that the number of blocks allows.  A node that says the same everywhere has 0, and one seen
-    once has 1.  Returns ``host, path, says, importance``, the latter with the markup's word.
+    once has 1.  Copies of a page count once, so that they don't make an article look like a menu.
+    Returns ``host, path, says, importance``, the latter with the markup's word.
     """
-    seen = blocks.select("host", F.explode("blocks").alias("b")).select(
+    pages = blocks.select("host", F.transform("blocks", lambda b: F.struct(
+        b.path.alias("path"), b.says.alias("says"), b.look.alias("look"), F.xxhash64(b.text).alias("text"))).alias("blocks")).distinct()
+    seen = pages.select("host", F.explode("blocks").alias("b")).select(
         "host", "b.path", "b.says", F.explode(F.array(
-            F.struct(F.lit(0).alias("kind"), F.xxhash64("b.text").alias("value")),
+            F.struct(F.lit(0).alias("kind"), F.col("b.text").alias("value")),
             F.struct(F.lit(1).alias("kind"), F.col("b.look").alias("value")))).alias("v"))
     counts = seen.groupBy("host", "path", "says", "v").agg(F.count(F.lit(1)).alias("n"))
 
