@@ -18,14 +18,18 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": "aeiou"}
 SIGNS = re.escape("".join(STANDS_FOR))
 # Single characters set apart by spaces, and a quick test for them.
-SPACED = re.compile(r"(?<!\S)[^\W_](?:\s[^\W_](?!\S)){3,}")
-MAYBE_SPACED = re.compile(r" [^\W_] [^\W_] ")
-# Words with signs or marks between letters, or letters held down.
-DISGUISED = re.compile(rf"(?:[a-z][{SIGNS}.\-_]+[a-z]|[{SIGNS}]+[a-z]{{2}}|[a-z]{{2}}[0-9@$]|([^\W\d_])\1\1)")
+SINGLE = rf"(?:[^\W_]|[{SIGNS}])"
+SPACED = re.compile(rf"(?<!\S){SINGLE}(?:\s{SINGLE}(?!\S)){{3,}}")
+MAYBE_SPACED = re.compile(rf"\s{SINGLE}\s{SINGLE}\s")
+# Words that mix letters with signs, have marks between letters, or letters held down.
+DISGUISED = re.compile(rf"(?:[a-z][^\s]*[{SIGNS}]|[{SIGNS}][^\s]*[a-z]|[a-z][.\-_]+[a-z]|([^\W\d_])\1\1)")
 HELD_DOWN = re.compile(r"(.)\1\1")
 TRAILING = "!?.,;:*|+()'\""
 WORD = re.compile(r"[^\W\d_]+")
 DOUBLED = re.compile(r"(.)\1+")
+# One character for all that a sign may confuse; words that look different differ in any disguise.
+LOOKS = str.maketrans({**dict.fromkeys("aeioul0134!|*@", "a"), **dict.fromkeys("bg689", "b"), "2": "z", "5": "s", "$": "s",
+                       "7": "t", "+": "t", "(": "c", **dict.fromkeys(".-_,;:?)'\"", None)})
 # Symbols of the language model: a gap, a to z, and any other letter.
 SYMBOLS = 28
 CLASS = np.zeros(256, np.int64)
@@ -64,6 +68,11 @@ def count_letters(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
+def look(text: str) -> str:
+    """What a lower-case text has in common with all its disguises."""
+    return DOUBLED.sub(r"\1", text.translate(LOOKS))
+
+
 def disguised(word: str) -> bool:
     """Whether a lower-case word may hide another one."""
     return (HELD_DOWN if word.rstrip(TRAILING).isalpha() else DISGUISED).search(word) is not None
@@ -72,13 +81,17 @@ def disguised(word: str) -> bool:
 class Restorer:
     """Decodes disguised spellings, and finds the words of the restored texts.
 
-    ``wanted`` limits the words that ``words`` reports.
+    ``wanted`` limits the words that ``words`` reports.  Only these are also looked for in words
+    split by spaces, whose parts may be words themselves.
     """
 
     def __init__(self, letters: np.ndarray, wanted: dict | None = None):
         self.after = letters.tolist()
         self.wanted = wanted
         self.known: dict[str, tuple[str, ...]] = {}
+        self.looks = {look(w) for w in wanted or ()}
+        self.starts = {w[:n] for w in self.looks for n in range(1, len(w) + 1)}
+        self.opens: dict[str, tuple[str, str, bool]] = {}
 
     def restore(self, text: str | None) -> str:
         """The text in lower case, one space between words, with disguised words spelt plainly."""
@@ -93,8 +106,41 @@ class Restorer:
                 read = self._read(word)
             if read:
                 found.update(read)
+        if self.looks:
+            self._add_split((text or "").lower().split(), found)
         return found
 
+    def _add_split(self, parts: list[str], found: set[str]) -> None:
+        # Follows parts for as long as together they look like the start of a wanted word; where they
+        # look like all of it, the letter model decides whether they are one word.
+        for at, part in enumerate(parts):
+            seen, _, begins = self.opens.get(part) or self._look(part)
+            if not begins:
+                continue
+            for end in range(at + 1, len(parts)):
+                whole, bare, _ = self.opens.get(parts[end]) or self._look(parts[end])
+                # A doubled letter counts as one across the gap, too.
+                whole, bare = (seen + (w[1:] if w[:1] == seen[-1] else w) for w in (whole, bare))
+                if bare in self.looks or whole in self.looks:
+                    run = " ".join(parts[at:end + 1])
+                    read = self.known.get(run)
+                    if read is None:
+                        words = (DOUBLED.sub(r"\1", w) for w in WORD.findall(self.decode(run)))
+                        read = self.known[run] = tuple(w for w in words if w in self.wanted)
+                    found.update(read)
+                seen = whole
+                if seen not in self.starts or end - at > 40:
+                    break
+
+    def _look(self, part: str) -> tuple[str, str, bool]:
+        # The look of a part with and without the signs at its end, which may be letters or
+        # punctuation, and whether a wanted word may begin with it.
+        if len(self.opens) > REMEMBERED:
+            self.opens.clear()
+        whole = look(part)
+        self.opens[part] = out = whole, look(part.rstrip(TRAILING)), whole in self.starts
+        return out
+
     def _joined(self, text: str | None) -> str:
         text = (text or "").lower()
         if MAYBE_SPACED.search(f" {text} "):
@@ -109,6 +155,8 @@ class Restorer:
             read = [bare]
         else:
             read = WORD.findall(self.decode(word) if disguised(word) else word)
+            if self.wanted is not None:
+                read += WORD.findall(word)  # a plain word beside signs counts as well
         read = [DOUBLED.sub(r"\1", w) for w in read]
         self.known[word] = out = tuple(w for w in read if self.wanted is None or w in self.wanted)
         return out
