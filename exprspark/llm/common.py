@@ -78,6 +78,26 @@ def map_groups(df: DataFrame, key: str, fn: Callable[[pa.Table], tuple], schema:
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(work, schema)
 
 
+def blocks_of(batches: Iterator[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of about ``size`` characters of ``column``."""
+    held: list[pa.RecordBatch] = []
+    chars = 0
+    for batch in batches:
+        lengths = np.cumsum([len(t or "") for t in batch.column(column).to_pylist()])
+        start = 0
+        while start < batch.num_rows:
+            before = lengths[start - 1] if start else 0
+            end = min(int(np.searchsorted(lengths, before + size - chars)) + 1, batch.num_rows)
+            held.append(batch.slice(start, end - start))
+            chars += lengths[end - 1] - before
+            start = end
+            if chars >= size:
+                yield pa.Table.from_batches(held)
+                held, chars = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def meetings(group: str, own: str, blocks: str) -> Column:
     """Keys under which a member's block meets each block of its group."""
     return F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda other: F.xxhash64(
