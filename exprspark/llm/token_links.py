@@ -1,6 +1,6 @@
 """Alignment of two tokenizers over the same texts: where their tokens end together, and which ids match.
 
-Texts are aligned in blocks of a few million characters.  What a block needs to know about the
+Texts are aligned in blocks of some million characters.  What a block needs to know about the
 whole corpus (how often each pair of ids is linked) is looked up by its distinct pairs, so the
 join grows with the blocks and not with the tokens.
 """
@@ -12,6 +12,9 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
+from operator import eq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +26,24 @@ from exprspark.llm.bpe import byte_letters
 from exprspark.llm.common import blocks_of, map_groups, save, table
 
 # Characters of text in a block; a longer text is a block of its own.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 3_000_000
 # Words in one lane of the merge.  Long documents take several lanes, which run side by side.
 LANE_WORDS = 256
 # Distinct words whose ids a worker remembers before it starts afresh; this bounds memory, not work.
 REMEMBERED = 400_000
+# Distinct words that one call of a tokenizer gets.
+BATCH_WORDS = 10_000
 # A space after anything but white space starts a new word for both tokenizers, so both end a token before it.
 WORDS = re.compile(r"(?<=\S) ")
 
 
+class Tokens(NamedTuple):
+    """The ids of many words one after another, and how many each word has."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+
+
 class TokenizerPair:
     """Ids of words under a byte-level BPE file (A) and a sentencepiece model (B).
 
@@ -53,6 +65,7 @@ class TokenizerPair:
         self.bytes_a = [b""] * self.a.get_vocab_size()
         for token, i in self.a.get_vocab().items():
             self.bytes_a[i] = token.encode() if i in special else bytes(letters[c] for c in token)
+        self.space = self.b.piece_to_id("▁")
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in p.lstrip("▁") for p in pieces):
             raise ValueError("tokens of this model span words")
@@ -62,22 +75,41 @@ class TokenizerPair:
         # Each id as text with the sign that follows it: a comma, or what ends its side of a group.
         self.written = pa.array([f"{i}{end}" for size, ends in ((len(self.bytes_a), ",|"), (len(pieces), ",;"))
                                  for i in range(size) for end in ends], pa.large_string())
-        self.known: dict[str, tuple[np.ndarray, np.ndarray, bool]] = {}
-
-    def ids(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray, bool]]:
-        """Per word its A ids, its B ids, and whether both stand for exactly its bytes."""
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
+        self.forget()
+
+    def ids(self, words: list[str]) -> tuple[np.ndarray, Tokens, Tokens, np.ndarray]:
+        """Places of ``words`` in what follows: the A ids and the B ids of all words known so far, and for
+        each whether both stand for exactly its bytes."""
+        if len(self.places) > REMEMBERED:
+            self.forget()
+        new = [w for w in words if w not in self.places]
         if new:
-            spaced = [" " + w for w in new]
-            of_a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-            for word, text, a, b in zip(new, spaced, of_a, self.b.encode(new, num_threads=1)):
-                b = b or [self.b.piece_to_id("▁")]  # the library gives an empty text no tokens, not even its space
-                raw = text.encode()
-                same = all(b"".join(map(x.__getitem__, ids)) == raw for x, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-                self.known[word] = np.array(a, np.int64), np.array(b, np.int64), same
-        return [self.known[w] for w in words]
+            raw = [f" {w}".encode() for w in new]
+            same = np.ones(len(new), bool)
+            for side, encode, tokens in ((0, self._encode_a, self.bytes_a), (1, self._encode_b, self.bytes_b)):
+                lists = [ids for at in range(0, len(new), BATCH_WORDS) for ids in encode(new[at:at + BATCH_WORDS])]
+                sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+                ids = np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum())
+                self.known[side] = Tokens(*map(np.append, self.known[side], (ids, sizes)))
+                spelled = (b"".join(map(tokens.__getitem__, ids)) for ids in lists)
+                same &= np.fromiter(map(eq, spelled, raw), bool, len(raw))
+            self.same = np.append(self.same, same)
+            self.places.update(zip(new, range(len(self.places), len(self.same))))
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words)), *self.known, self.same
+
+    def forget(self) -> None:
+        """Start afresh with no known words."""
+        none = np.zeros(0, np.int64)
+        self.places: dict[str, int] = {}
+        self.known = [Tokens(none, none), Tokens(none, none)]
+        self.same = np.zeros(0, bool)
+
+    def _encode_a(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)]
+
+    def _encode_b(self, words: list[str]) -> list[list[int]]:
+        # The library gives an empty text no tokens, not even its space.
+        return [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
 
 
 _PAIRS: dict[str, TokenizerPair] = {}
@@ -92,14 +124,11 @@ def tokenizer_pair(definition_a: bytes, definition_b: bytes) -> TokenizerPair:
     return _PAIRS[key]
 
 
-def _spread(parts: list[np.ndarray], at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    # The parts numbered ``at`` one after another, and where each of them ends.
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-    starts = np.cumsum(sizes) - sizes
-    own = sizes[at]
+def _spread(tokens: Tokens, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # The ids of the words numbered ``at`` one after another, and where each word ends.
+    starts, own = np.cumsum(tokens.sizes) - tokens.sizes, tokens.sizes[at]
     ends = np.cumsum(own)
-    flat = np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    return flat[np.repeat(starts[at] - ends + own, own) + np.arange(ends[-1] if len(ends) else 0)], ends
+    return tokens.ids[np.repeat(starts[at] - ends + own, own) + np.arange(own.sum())], ends
 
 
 def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, lanes_a: np.ndarray, lanes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,14 +173,13 @@ def align_texts(texts: list[str | None], pair: TokenizerPair) -> tuple[np.ndarra
             n_words[i] = len(own)
             words += own
     coded = pa.array(words, pa.large_string()).dictionary_encode()
-    known = pair.ids(coded.dictionary.to_pylist())
-    at = coded.indices.to_numpy()
+    places, known_a, known_b, same = pair.ids(coded.dictionary.to_pylist())
+    at = places[coded.indices.to_numpy()]
     owner = np.repeat(np.arange(len(texts)), n_words)
     # A text with a word that either side spells otherwise has no tokens at all.
-    same = np.fromiter((k[2] for k in known), bool, len(known))
     whole = np.bincount(owner[~same[at]], minlength=len(texts)) == 0
     at, n_words = at[whole[owner]], n_words * whole
-    (ids_a, word_a), (ids_b, word_b) = (_spread([k[side] for k in known], at) for side in (0, 1))
+    (ids_a, word_a), (ids_b, word_b) = _spread(known_a, at), _spread(known_b, at)
     last = np.cumsum(n_words)
     first = last - n_words
     # Lanes end with their document or after so many of its words.
