@@ -4,23 +4,30 @@ Counting goes level by level.  Words that are frequent enough get ids in the ord
 frequency; neighbouring ids are counted as pairs; frequent pairs get ids again, and neighbouring
 pairs, which share a word, make phrases of three words, and so on.  A phrase can only be frequent
 if both of its shorter parts are, so every level works on what the one before it kept.
+
+Blocks of text are counted on their own.  Their counts meet in buckets, packed as sorted arrays, so
+that a distinct pair of a block travels as a few bytes and not as a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exprspark.llm.common import blocks_of, map_groups, save, table
-from exprspark.operators.ordering import global_rank
 
 # Characters of text whose words are numbered and counted together; a longer text is a block of its own.
 BLOCK_CHARS = 16_000_000
+# Least text of a task in characters, where the table has so much.
+TASK_CHARS = 8_000_000
 # Longest phrase in words, least number of occurrences, and phrases reported per language.
 MAX_WORDS = 4
 MIN_COUNT = 30
@@ -31,6 +38,12 @@ SCORE_SCALE = 2_000_000
 # Ids per side of a tile of pair counts, and the share of its cells that makes direct addressing pay.
 TILE_BITS = 10
 DENSE_SHARE = 1 / 8
+# Buckets per shuffle partition in which the counts of all blocks meet.
+BUCKETS = 4
+MIX = np.uint64(0x9E3779B97F4A7C15)
+# A block's row of a bucket: the keys of its phrases in order, their counts, and the number of the first
+# one in the block.  One more row, with neither, holds the block's text as numbers of its phrases.
+COUNTED = "block long, bucket long, first int, keys binary, counts binary, codes binary"
 # Parts in which a language's phrases are ranked before the best of all parts are.
 RANK_PARTS = 256
 
@@ -56,14 +69,44 @@ def word_codes(texts: list[str]) -> tuple[np.ndarray, list[str]]:
     return codes, [w[:-1].decode() for w in words]
 
 
-def word_table(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The words of ``docs`` in blocks of one language each.
+def pack(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes: first all lowest bytes, then all next ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def unpack(data: bytes, dtype: type = np.int64) -> np.ndarray:
+    """What ``pack`` made of integers of type ``dtype``."""
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).ravel()
+
+
+def pack_words(words: list[bytes]) -> bytes:
+    """Words as compressed bytes; UTF-8 never holds the byte between them."""
+    return zstandard.compress(b"\xff".join(words), 1)
+
+
+def unpack_words(data: bytes) -> list[bytes]:
+    """What ``pack_words`` made of words."""
+    return zstandard.decompress(data).split(b"\xff")
+
+
+def _counted(block: int, bucket: np.ndarray, packed: Callable[[int, int], bytes], counts: np.ndarray, codes: np.ndarray) -> tuple:
+    # The columns of ``COUNTED`` for one block, whose phrases are in the order of their buckets.
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = np.append(starts[1:], len(bucket))
+    rows = len(starts) + 1
+    keys, numbers, text = np.full((3, rows), None, object)
+    for i, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
+        keys[i], numbers[i] = packed(start, end), pack(counts[start:end])
+    text[-1] = pack(codes)
+    return (np.full(rows, block), np.append(bucket[starts], -1), np.append(starts, -1).astype(np.int32), keys, numbers, text)
 
-    Each distinct word of a block is a row with its number ``code`` and its count ``n``; one more
-    row holds the block's ``codes``, all its words in order, as packed 32-bit integers.
-    """
-    names = ["block", "lang", "code", "word", "n", "codes"]
 
+def word_table(docs: DataFrame, buckets: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The words of ``docs`` counted in blocks of one language each: ``COUNTED``, ``lang`` and the block's number of ``words``.
+
+    The keys are language and word with a space between them.
+    """
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for held in blocks_of(batches, "text", BLOCK_CHARS):
@@ -72,16 +115,24 @@ def word_table(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
                 texts.setdefault(lang, []).append(text)
             for lang, own in texts.items():
                 codes, words = word_codes(own)
-                count = len(words)
-                yield pa.record_batch([
-                    pa.array(np.full(count + 1, block)), pa.array([lang] * (count + 1), pa.string()),
-                    pa.array([*range(count), None], pa.int32()), pa.array([*words, None], pa.string()),
-                    pa.array([*np.bincount(codes[codes >= 0], minlength=count).tolist(), None], pa.int64()),
-                    pa.array([None] * count + [codes.tobytes()], pa.binary())], names=names)
+                keys = [f"{lang} {w}".encode() for w in words]
+                bucket = np.fromiter(map(zlib.crc32, keys), np.int64, len(keys)) % buckets
+                order = np.argsort(bucket, kind="stable")
+                place = np.append(np.argsort(order), -1).astype(np.int32)  # the last entry serves for -1
+                inside = codes[codes >= 0]
+                columns = _counted(block, bucket[order], lambda a, b: pack_words([keys[i] for i in order[a:b]]),
+                                   np.bincount(inside, minlength=len(keys))[order], place[codes])
+                rows = len(columns[0])
+                yield pa.record_batch([*map(pa.array, columns[:3]), *(pa.array(c, pa.binary()) for c in columns[3:]),
+                                       pa.array([lang] * rows, pa.string()), pa.array([None] * (rows - 1) + [len(inside)], pa.int64())],
+                                      names=["block", "bucket", "first", "keys", "counts", "codes", "lang", "words"])
                 block += 1
 
     source = docs.where(F.length(text_col) > 0).select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    return source.mapInArrow(work, "block long, lang string, code int, word string, n long, codes binary")
+    # One task reads several small parts of the table, so that its blocks fill up.
+    chars = source.agg(F.sum(F.length("text"))).first()[0] or 0
+    source = source.coalesce(1 + chars // TASK_CHARS)
+    return source.mapInArrow(work, f"{COUNTED}, lang string, words long")
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -115,63 +166,109 @@ def count_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndar
     return (*(np.concatenate(x) for x in zip(*found)), which)
 
 
-def _longer(group: pa.Table) -> tuple:
-    # A block's sequence in ids of this level, and from it the pairs that make up the next level.
-    code, ids = group.column("code").to_numpy(zero_copy_only=False), group.column("id").to_numpy(zero_copy_only=False)
-    own = ~np.isnan(code)
-    block = group.column("block")[0].as_py()
-    codes = np.frombuffer(group.filter(pa.array(~own)).column("codes")[0].as_py(), np.int32)
-    code, ids = code[own].astype(np.int64), ids[own].astype(np.int64)
-    order = np.argsort(ids)
-    place = np.full(max(codes.max(initial=0), code.max(initial=0)) + 2, -1)  # the last entry serves for -1
-    place[code[order]] = np.arange(len(order))
-    ids = ids[order]
-    line = place[codes]
-    line = line[(line >= 0) | (np.concatenate([[0], line[:-1]]) >= 0)]  # one gap is as good as many
-    left, right = line[:-1], line[1:]
-    pairs = np.flatnonzero((left >= 0) & (right >= 0))
-    a, b, n, which = count_pairs(left[pairs], right[pairs], len(ids) + 1)
-    longer = np.full(len(left), -1, np.int32)
-    longer[pairs] = which
-    size = len(n)
-    packed = np.full(size + 1, None, object)
-    packed[size] = longer.tobytes()
-    return (np.full(size + 1, block), np.append(np.arange(size), -1).astype(np.int32), np.append(ids[a], -1), np.append(ids[b], -1),
-            np.append(n, 0), packed)
+def _keys(packed: list[bytes], words: bool) -> pa.Array:
+    return pa.array([w for p in packed for w in unpack_words(p)], pa.binary()) if words else \
+        pa.array(np.concatenate([unpack(p) for p in packed]))
+
+
+def _frequent(words: bool, min_count: int, buckets: int) -> Callable[[pa.Table], tuple]:
+    # The keys of a bucket that are frequent over all blocks, with ids in the order of their counts;
+    # then one row for every block, which says which of its phrases have an id.
+    def count(group: pa.Table) -> tuple:
+        parts = [_keys([data], words) for data in group.column("keys").to_pylist()]
+        coded = pa.concat_arrays(parts).dictionary_encode()
+        at = coded.indices.to_numpy()
+        counts = np.concatenate([unpack(c) for c in group.column("counts").to_pylist()])
+        order = np.argsort(at, kind="stable")
+        totals = np.add.reduceat(counts[order], np.flatnonzero(np.diff(at[order], prepend=-1)))
+        often = np.flatnonzero(totals >= min_count)
+        often = often[np.argsort(-totals[often], kind="stable")]
+        ids = np.full(len(totals), -1)
+        # Buckets take turns, so that ids follow frequency in the whole corpus too, as nearly as buckets are alike.
+        ids[often] = np.arange(len(often)) * buckets + group.column("bucket")[0].as_py()
+        keys = coded.dictionary.take(pa.array(often))
+        keys = np.array([k.decode() for k in keys.to_pylist()], object) if words else keys.to_numpy()
+
+        own = ids[at]
+        held = np.flatnonzero(own >= 0)
+        starts = np.cumsum([0, *map(len, parts)])
+        cuts = np.searchsorted(held, starts).tolist()
+        blocks = np.flatnonzero(np.diff(cuts))
+        first = group.column("first").to_pylist()
+        codes, known = np.full((2, len(often) + len(blocks)), None, object)
+        for row, i in enumerate(blocks.tolist(), len(often)):
+            mine = held[cuts[i]:cuts[i + 1]]
+            codes[row], known[row] = pack(mine - starts[i] + first[i]), pack(own[mine])
+        none = np.full(len(blocks), -1)
+        return (np.append(ids[often], none), np.append(keys, np.full(len(blocks), None, object) if words else none),
+                np.append(totals[often], none), np.append(np.full(len(often), -1), group.column("block").to_numpy()[blocks]), codes, known)
+
+    return count
+
+
+def _longer(buckets: int) -> Callable[[pa.Table], tuple]:
+    # A block's text in ids of this level, and from it the pairs that make up the next level.
+    def pair(group: pa.Table) -> tuple:
+        text = group.column("codes").is_valid()
+        codes = unpack(group.filter(text).column("codes")[0].as_py(), np.int32)
+        known = group.filter(pc.invert(text))
+        code, ids = (np.concatenate([np.zeros(0, np.int64), *map(unpack, known.column(c).to_pylist())]) for c in ("known", "ids"))
+        order = np.argsort(ids)
+        place = np.full(max(codes.max(initial=0), code.max(initial=0)) + 2, -1)  # the last entry serves for -1
+        place[code[order]] = np.arange(len(order))
+        ids = ids[order]
+        line = place[codes]
+        line = line[(line >= 0) | (np.append(-1, line[:-1]) >= 0)]  # one gap is as good as many
+        left, right = line[:-1], line[1:]
+        pairs = np.flatnonzero((left >= 0) & (right >= 0))
+        a, b, n, which = count_pairs(left[pairs], right[pairs], len(ids) + 1)
+        keys = ids[a] << 32 | ids[b]
+        bucket = ((keys.view(np.uint64) * MIX >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((keys, bucket))
+        keys = keys[order]
+        longer = np.full(len(left), -1, np.int32)
+        longer[pairs] = np.argsort(order)[which]
+        return _counted(group.column("block")[0].as_py(), bucket[order], lambda start, end: pack(keys[start:end]), n[order], longer)
+
+    return pair
 
 
 def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> tuple[list[DataFrame], DataFrame]:
     """All phrases of up to ``max_words`` words that occur at least ``min_count`` times in their language.
 
     Returns one table per length, and the number of words ``total`` per ``lang``.  A table has ``id``
-    (1 for its most frequent phrase), ``lang``, ``phrase``, its count ``n``, the counts of its ``starts``
+    (low for frequent phrases), ``lang``, ``phrase``, its count ``n``, the counts of its ``starts``
     and ``ends`` of one word, two words and so on, its ``last`` word and, from two words on, the ids
-    ``left`` and ``right`` of the phrases without its last and its first word.
+    ``left`` and ``right`` of the phrases without its last and its first word.  There may be up to
+    two billion frequent phrases of each length.
     """
-    rows = save(word_table(docs), "phrase-words")
-    totals = rows.groupBy("lang").agg(F.sum("n").alias("total"))
+    buckets = BUCKETS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = save(word_table(docs, buckets), "phrase-words")
+    totals = rows.groupBy("lang").agg(F.coalesce(F.sum("words"), F.lit(0)).alias("total"))
     levels: list[DataFrame] = []
     for length in range(1, max_words + 1):
-        keys = ["left", "right"] if levels else ["lang", "word"]
-        # One shuffle both counts the phrases and finds the blocks that hold frequent ones.
-        held = save(rows.where("code >= 0").select("block", "code", *keys, F.sum("n").over(Window.partitionBy(*keys)).alias("n"))
-                    .where(F.col("n") >= min_count), "phrase-blocks")
-        ranked = save(global_rank(held.select(*keys, "n").distinct(), [F.desc("n"), *keys], "id"), "phrase-ids")
-        if not levels:
-            levels.append(ranked.select("id", "lang", F.col("word").alias("phrase"), "n", F.array("n").alias("starts"),
-                                        F.array("n").alias("ends"), F.col("word").alias("last")))
+        words = not levels
+        kind = "string" if words else "long"
+        found = save(map_groups(rows.where("bucket >= 0").select("block", "bucket", "first", "keys", "counts"), "bucket",
+                                _frequent(words, min_count, buckets),
+                                f"id long, key {kind}, n long, block long, known binary, ids binary"), "phrase-ids")
+        ranked = found.where("id >= 0")
+        if words:
+            word = F.substring_index("key", " ", -1)
+            levels.append(ranked.select("id", F.expr("left(key, length(key) - length(substring_index(key, ' ', -1)) - 1)").alias("lang"),
+                                        word.alias("phrase"), "n", F.array("n").alias("starts"), F.array("n").alias("ends"), word.alias("last")))
         else:
             first = levels[-1].select(F.col("id").alias("left"), "lang", F.col("phrase").alias("_start"), "starts")
             second = levels[-1].select(F.col("id").alias("right"), "ends", "last")
-            levels.append(save(ranked.join(first, "left").join(second, "right").select(
+            parts = ranked.select("id", "n", F.shiftright("key", 32).alias("left"), F.col("key").bitwiseAND(0xFFFFFFFF).alias("right"))
+            levels.append(save(parts.join(first, "left").join(second, "right").select(
                 "id", "lang", F.concat_ws(" ", "_start", "last").alias("phrase"), "n",
                 F.concat("starts", F.array("n")).alias("starts"), F.concat("ends", F.array("n")).alias("ends"),
                 "last", "left", "right"), "phrases"))
         if length < max_words:
-            codes = rows.where("codes is not null").select("block", "codes")
-            known = held.join(ranked.select(*keys, "id"), keys).select("block", "code", "id")
-            rows = save(map_groups(known.unionByName(codes, allowMissingColumns=True), "block", _longer,
-                                   "block long, code int, left long, right long, n long, codes binary"), "phrase-pairs")
+            known = found.where("id < 0").select("block", "known", "ids")
+            text = rows.where("codes is not null").select("block", "codes")
+            rows = save(map_groups(known.unionByName(text, allowMissingColumns=True), "block", _longer(buckets), COUNTED), "phrase-pairs")
     return levels, totals
 
 
