@@ -40,10 +40,12 @@ TILE_BITS = 10
 DENSE_SHARE = 1 / 8
 # Buckets per shuffle partition in which the counts of all blocks meet.
 BUCKETS = 4
+ZSTD_LEVEL = 3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # A block's row of a bucket: the keys of its phrases in order, their counts, and the number of the first
-# one in the block.  One more row, with neither, holds the block's text as numbers of its phrases.
-COUNTED = "block long, bucket long, first int, keys binary, counts binary, codes binary"
+# one in the block.  One more row, with neither, holds the block's text as numbers of its phrases; if it has
+# ``places``, the text's numbers follow frequency, which packs better, and these are the phrases' own numbers.
+COUNTED = "block long, bucket long, first int, keys binary, counts binary, codes binary, places binary"
 # Parts in which a language's phrases are ranked before the best of all parts are.
 RANK_PARTS = 256
 
@@ -71,7 +73,7 @@ def word_codes(texts: list[str]) -> tuple[np.ndarray, list[str]]:
 
 def pack(values: np.ndarray) -> bytes:
     """Integers as compressed bytes: first all lowest bytes, then all next ones, and so on."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), ZSTD_LEVEL)
 
 
 def unpack(data: bytes, dtype: type = np.int64) -> np.ndarray:
@@ -82,7 +84,7 @@ def unpack(data: bytes, dtype: type = np.int64) -> np.ndarray:
 
 def pack_words(words: list[bytes]) -> bytes:
     """Words as compressed bytes; UTF-8 never holds the byte between them."""
-    return zstandard.compress(b"\xff".join(words), 1)
+    return zstandard.compress(b"\xff".join(words), ZSTD_LEVEL)
 
 
 def unpack_words(data: bytes) -> list[bytes]:
@@ -90,16 +92,17 @@ def unpack_words(data: bytes) -> list[bytes]:
     return zstandard.decompress(data).split(b"\xff")
 
 
-def _counted(block: int, bucket: np.ndarray, packed: Callable[[int, int], bytes], counts: np.ndarray, codes: np.ndarray) -> tuple:
+def _counted(block: int, bucket: np.ndarray, packed: Callable[[int, int], bytes], counts: np.ndarray, codes: np.ndarray,
+             places: np.ndarray | None = None) -> tuple:
     # The columns of ``COUNTED`` for one block, whose phrases are in the order of their buckets.
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     ends = np.append(starts[1:], len(bucket))
     rows = len(starts) + 1
-    keys, numbers, text = np.full((3, rows), None, object)
+    keys, numbers, text, own = np.full((4, rows), None, object)
     for i, (start, end) in enumerate(zip(starts.tolist(), ends.tolist())):
         keys[i], numbers[i] = packed(start, end), pack(counts[start:end])
-    text[-1] = pack(codes)
-    return (np.full(rows, block), np.append(bucket[starts], -1), np.append(starts, -1).astype(np.int32), keys, numbers, text)
+    text[-1], own[-1] = pack(codes), None if places is None else pack(places)
+    return (np.full(rows, block), np.append(bucket[starts], -1), np.append(starts, -1).astype(np.int32), keys, numbers, text, own)
 
 
 def word_table(docs: DataFrame, buckets: int, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -118,14 +121,16 @@ def word_table(docs: DataFrame, buckets: int, text_col: str = "text", lang_col:
                 keys = [f"{lang} {w}".encode() for w in words]
                 bucket = np.fromiter(map(zlib.crc32, keys), np.int64, len(keys)) % buckets
                 order = np.argsort(bucket, kind="stable")
-                place = np.append(np.argsort(order), -1).astype(np.int32)  # the last entry serves for -1
                 inside = codes[codes >= 0]
+                counts = np.bincount(inside, minlength=len(keys))
+                common = np.argsort(-counts, kind="stable")
+                rank = np.append(np.argsort(common), -1).astype(np.int32)  # the last entry serves for -1
                 columns = _counted(block, bucket[order], lambda a, b: pack_words([keys[i] for i in order[a:b]]),
-                                   np.bincount(inside, minlength=len(keys))[order], place[codes])
+                                   counts[order], rank[codes], np.argsort(order)[common].astype(np.int32))
                 rows = len(columns[0])
                 yield pa.record_batch([*map(pa.array, columns[:3]), *(pa.array(c, pa.binary()) for c in columns[3:]),
                                        pa.array([lang] * rows, pa.string()), pa.array([None] * (rows - 1) + [len(inside)], pa.int64())],
-                                      names=["block", "bucket", "first", "keys", "counts", "codes", "lang", "words"])
+                                      names=["block", "bucket", "first", "keys", "counts", "codes", "places", "lang", "words"])
                 block += 1
 
     source = docs.where(F.length(text_col) > 0).select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
@@ -171,9 +176,9 @@ def _keys(packed: list[bytes], words: bool) -> pa.Array:
         pa.array(np.concatenate([unpack(p) for p in packed]))
 
 
-def _frequent(words: bool, min_count: int, buckets: int) -> Callable[[pa.Table], tuple]:
+def _frequent(words: bool, min_count: int, buckets: int, last: bool) -> Callable[[pa.Table], tuple]:
     # The keys of a bucket that are frequent over all blocks, with ids in the order of their counts;
-    # then one row for every block, which says which of its phrases have an id.
+    # then, unless this is the last level, one row for every block, which says which of its phrases have one.
     def count(group: pa.Table) -> tuple:
         parts = [_keys([data], words) for data in group.column("keys").to_pylist()]
         coded = pa.concat_arrays(parts).dictionary_encode()
@@ -193,7 +198,7 @@ def _frequent(words: bool, min_count: int, buckets: int) -> Callable[[pa.Table],
         held = np.flatnonzero(own >= 0)
         starts = np.cumsum([0, *map(len, parts)])
         cuts = np.searchsorted(held, starts).tolist()
-        blocks = np.flatnonzero(np.diff(cuts))
+        blocks = np.flatnonzero(np.diff(cuts)) if not last else np.zeros(0, np.int64)
         first = group.column("first").to_pylist()
         codes, known = np.full((2, len(often) + len(blocks)), None, object)
         for row, i in enumerate(blocks.tolist(), len(often)):
@@ -206,11 +211,15 @@ def _frequent(words: bool, min_count: int, buckets: int) -> Callable[[pa.Table],
     return count
 
 
-def _longer(buckets: int) -> Callable[[pa.Table], tuple]:
+def _longer(buckets: int, last: bool) -> Callable[[pa.Table], tuple]:
     # A block's text in ids of this level, and from it the pairs that make up the next level.
+    # The last level needs no text.
     def pair(group: pa.Table) -> tuple:
         text = group.column("codes").is_valid()
-        codes = unpack(group.filter(text).column("codes")[0].as_py(), np.int32)
+        codes, places = (group.filter(text).column(c)[0].as_py() for c in ("codes", "places"))
+        codes = unpack(codes, np.int32)
+        if places is not None:
+            codes = np.append(unpack(places, np.int32), -1)[codes]
         known = group.filter(pc.invert(text))
         code, ids = (np.concatenate([np.zeros(0, np.int64), *map(unpack, known.column(c).to_pylist())]) for c in ("known", "ids"))
         order = np.argsort(ids)
@@ -226,8 +235,9 @@ def _longer(buckets: int) -> Callable[[pa.Table], tuple]:
         bucket = ((keys.view(np.uint64) * MIX >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((keys, bucket))
         keys = keys[order]
-        longer = np.full(len(left), -1, np.int32)
-        longer[pairs] = np.argsort(order)[which]
+        longer = np.full(0 if last else len(left), -1, np.int32)
+        if not last:
+            longer[pairs] = np.argsort(order)[which]
         return _counted(group.column("block")[0].as_py(), bucket[order], lambda start, end: pack(keys[start:end]), n[order], longer)
 
     return pair
@@ -250,7 +260,7 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
         words = not levels
         kind = "string" if words else "long"
         found = save(map_groups(rows.where("bucket >= 0").select("block", "bucket", "first", "keys", "counts"), "bucket",
-                                _frequent(words, min_count, buckets),
+                                _frequent(words, min_count, buckets, length == max_words),
                                 f"id long, key {kind}, n long, block long, known binary, ids binary"), "phrase-ids")
         ranked = found.where("id >= 0")
         if words:
@@ -267,8 +277,8 @@ def frequent_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int
                 "last", "left", "right"), "phrases"))
         if length < max_words:
             known = found.where("id < 0").select("block", "known", "ids")
-            text = rows.where("codes is not null").select("block", "codes")
-            rows = save(map_groups(known.unionByName(text, allowMissingColumns=True), "block", _longer(buckets), COUNTED), "phrase-pairs")
+            text = rows.where("codes is not null").select("block", "codes", "places")
+            rows = save(map_groups(known.unionByName(text, allowMissingColumns=True), "block", _longer(buckets, length + 1 == max_words), COUNTED), "phrase-pairs")
     return levels, totals
 
 
