@@ -38,14 +38,16 @@ def chunk_headers(chunk_lines: DataFrame) -> DataFrame:
             .filter(F.col("position") >= 1).withColumn("position", F.col("position").cast("int")))
 
 
-def _null_token(c):
-    return F.when(c.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(c)
+def _null_token(c, tokens):
+    return F.when(c.isin(*tokens), F.lit(None).cast("string")).otherwise(c)
 
 
-def scan_matrix_chunks(chunk_lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
+def scan_matrix_chunks(chunk_lines: DataFrame, header_lines: DataFrame | None = None,
+                       null_tokens: list[str] = NULL_TOKENS) -> DataFrame:
     """Long cells of all chunks: one row per data line and header column.
 
-    ``header_lines`` are the lines 0, if the caller already has them.
+    ``header_lines`` are the lines 0, if the caller already has them.  Cells that read like one of
+    ``null_tokens`` are NULL.
     """
     headers = (chunk_files(chunk_lines if header_lines is None else header_lines).filter(F.col("line_no") == 0)
                .select("chunk_file", F.slice("cells", 2, 1 << 30).alias("ids")))
@@ -54,7 +56,7 @@ def scan_matrix_chunks(chunk_lines: DataFrame, header_lines: DataFrame | None =
              .select("chunk_file", "line_no", F.element_at("cells", 1).alias("row_key"), "cells",
                      F.posexplode("ids").alias("j", "sample_id")))
     return cells.select("chunk_file", (F.col("line_no") - 1).cast("int").alias("row_pos"), "row_key",
-                        "sample_id", _null_token(F.try_element_at("cells", (F.col("j") + 2).cast("int"))).alias("value"))
+                        "sample_id", _null_token(F.try_element_at("cells", (F.col("j") + 2).cast("int")), null_tokens).alias("value"))
 
 
 def sample_catalog(chunk_lines: DataFrame) -> DataFrame:

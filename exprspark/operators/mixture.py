@@ -42,11 +42,13 @@ def stick_breaking_weights(components: DataFrame) -> DataFrame:
     the last component what is left, so it sums to 1 as is.  Products are sums
     of logarithms over a window on the K component rows.
     """
-    c = components.select("k", (F.col("a") / (F.col("a") + F.col("b"))).alias("beta"))
+    # The remainder comes from b itself, because a fraction close to 1 rounds to 1.
+    both = F.col("a") + F.col("b")
+    c = components.select("k", (F.col("a") / both).alias("beta"), (F.log("b") - F.log(both)).alias("_rest"))
     by_k = Window.orderBy("k")
     upto = by_k.rowsBetween(Window.unboundedPreceding, 0)
     before = by_k.rowsBetween(Window.unboundedPreceding, -1)
-    log_rest = F.log1p(-F.col("beta"))
+    log_rest = F.col("_rest")
     c = (c.withColumn("_incl", F.col("beta") * F.exp(F.sum(log_rest).over(upto)))
          .withColumn("_prior", F.exp(F.coalesce(F.sum(log_rest).over(before), F.lit(0.0))))
          .withColumn("_last", F.col("k") == F.max("k").over(Window.partitionBy(F.lit(0)))))
@@ -220,6 +222,16 @@ COMPONENT_SCHEMA = T.StructType([
 ])
 
 
+# Fewest samples, in expectation, that make a component part of a fitted model.
+LEAST_SAMPLES = 0.5
+
+
+def used_components(components: DataFrame) -> DataFrame:
+    """The components of a fit that hold samples; the largest one stays in any case."""
+    most = components.agg(F.max("n_k")).first()[0]
+    return components.where(F.col("n_k") >= min(LEAST_SAMPLES, most or 0.0))
+
+
 def mixture_fit(points: DataFrame, n_clusters: int = N_CLUSTERS, sigma: float = SIGMA,
                 max_iter: int = MAX_ITER, tol: float = TOLERANCE, seed: int = 42) -> MixtureFit:
     """Fit the truncated stick-breaking mixture to ``points(sample_id, pcs)``.

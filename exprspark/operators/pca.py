@@ -1,4 +1,4 @@
-"""Principal components: exact (MLlib) and randomized (distributed subspace iteration).
+"""Principal components: exact (MLlib) and randomized (distributed block Krylov iteration).
 
 Both fit on centred rows, never scaled.  Axes are signed so their entry of
 largest magnitude is positive.  Projection always centres with the fitted mean
@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -24,6 +25,14 @@ from exprspark.functions.numeric import parse_number
 # Default number of principal components.
 N_COMPONENTS = 500
 
+# Features whose sums travel and are added together in the randomized fit.
+FEATURE_BLOCK = 1024
+# Largest residual of a component, as a share of its variance, and most passes over the rows.
+RESIDUAL = 0.005
+MAX_PASSES = 100
+# Multiples of the sought components that the search space may hold before it is condensed.
+SPACE = 4
+
 PCA_SCHEMA = T.StructType([
     T.StructField("component", T.IntegerType()),
     T.StructField("variance", T.DoubleType()),
@@ -52,10 +61,32 @@ def _signed(axes: np.ndarray) -> np.ndarray:
     return axes * signs
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as one Arrow column."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], pa.array(np.ascontiguousarray(rows).ravel()))
+
+
 def _result(spark: SparkSession, variances, axes: np.ndarray, mean: np.ndarray) -> DataFrame:
-    m = [float(x) for x in mean]
-    rows = [(j, float(variances[j]), [float(x) for x in axes[:, j]], m) for j in range(axes.shape[1])]
-    return spark.createDataFrame(rows, PCA_SCHEMA)
+    k = axes.shape[1]
+    return spark.createDataFrame(pa.table({
+        "component": pa.array(np.arange(k, dtype=np.int32)), "variance": pa.array(np.asarray(variances, float)[:k]),
+        "axis": _lists(axes.T), "mean": _lists(np.broadcast_to(mean, (k, len(mean))))}), PCA_SCHEMA)
+
+
+def fitted(fit: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and axes (features x components) of a fit, as NumPy arrays of the model's size."""
+    found = fit.orderBy("component").select("axis", "mean").toArrow().combine_chunks()
+    if not found.num_rows:
+        raise ValueError("empty projection")
+    axes = found.column("axis").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(found.num_rows, -1)
+    return np.asarray(found.column("mean")[0].as_py(), float), axes.T
+
+
+def gene_loadings(spark: SparkSession, genes: list[str], fit: DataFrame) -> DataFrame:
+    """A fit as the model table ``gene_id, mean, loadings``, one row per gene."""
+    mean, axes = fitted(fit)
+    return spark.createDataFrame(pa.table({"gene_id": pa.array(genes, pa.string()), "mean": pa.array(mean), "loadings": _lists(axes)}),
+                                 "gene_id string, mean double, loadings array<double>")
 
 
 def _centred(rows: DataFrame, col: str, mean: np.ndarray) -> DataFrame:
@@ -90,64 +121,97 @@ def pca_fit(rows: DataFrame, k: int = N_COMPONENTS, col: str = "features") -> Da
 
 
 def _gram_times(centred: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """X^T X Q for the centred rows, summed over partitions on the executors."""
-    spark = centred.sparkSession
-    bq = spark.sparkContext.broadcast(basis)
-    p, l = basis.shape
+    """X^T X Q for the centred rows; partial sums are added on the executors, block of features by block."""
+    bq = centred.sparkSession.sparkContext.broadcast(basis)
+    p, width = basis.shape
 
     def partial(batches):
         q = bq.value
-        acc = np.zeros((p, l))
+        acc = np.zeros((p, width))
         for b in batches:
-            if len(b):
-                x = np.vstack(b["x"].to_numpy())
+            if b.num_rows:
+                x = b.column("x").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1)
                 acc += x.T @ (x @ q)
-        yield pd.DataFrame({"j": np.arange(p, dtype=np.int32), "v": list(acc)})
-
-    parts = centred.mapInPandas(partial, "j int, v array<double>")
-    summed = (parts.groupBy("j").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
-              .select("j", vector_to_array("s").alias("s")).collect())
-    out = np.zeros((p, l))
-    for r in summed:
-        out[r.j] = r.s
+        starts = range(0, p, FEATURE_BLOCK)
+        yield pa.record_batch([pa.array(starts, pa.int32()), pa.array([acc[i:i + FEATURE_BLOCK].tobytes() for i in starts], pa.binary())],
+                              names=["start", "sums"])
+
+    def add(batches):
+        sums: dict[int, np.ndarray] = {}
+        for b in batches:
+            for start, part in zip(b.column("start").to_pylist(), b.column("sums").to_pylist()):
+                part = np.frombuffer(part)
+                sums[start] = sums[start] + part if start in sums else part
+        yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([v.tobytes() for v in sums.values()], pa.binary())],
+                              names=["start", "sums"])
+
+    schema = "start int, sums binary"
+    found = centred.mapInArrow(partial, schema).repartition("start").mapInArrow(add, schema).toArrow()
+    out = np.zeros((p, width))
+    for start, part in zip(found.column("start").to_pylist(), found.column("sums").to_pylist()):
+        out[start:start + FEATURE_BLOCK] = np.frombuffer(part).reshape(-1, width)
     bq.unpersist()
     return out
 
 
-def pca_fit_randomized(rows: DataFrame, k: int = N_COMPONENTS, col: str = "features",
-                       oversample: int = 10, power_iters: int = 6, seed: int = 42) -> DataFrame:
-    """Randomized PCA by subspace iteration (Halko, Martinsson and Tropp, 2011).
+def _new_directions(block: np.ndarray, space: np.ndarray) -> np.ndarray:
+    """An orthonormal basis of what ``block`` adds to the orthonormal columns of ``space``."""
+    scale = np.linalg.norm(block, axis=0).max(initial=0)
+    for _ in range(2):  # the second time removes what rounding left
+        block = block - space @ (space.T @ block)
+        u, size, _ = np.linalg.svd(block, full_matrices=False)
+        block = u[:, size > 1e-10 * scale]
+        scale = 1.0
+    return block
+
 
-    Each pass broadcasts a p x l basis, computes X^T X Q per partition and sums
-    the partial p x l blocks by feature row, so the rows never leave the
-    executors and the driver holds only model-sized matrices.
+def pca_fit_randomized(rows: DataFrame, k: int = N_COMPONENTS, col: str = "features",
+                       oversample: int = 10, seed: int = 42, residual: float = RESIDUAL) -> DataFrame:
+    """Randomized PCA by block Krylov iteration (Musco and Musco, 2015).
+
+    Each pass broadcasts a block of directions and multiplies it with X^T X on the executors.  All
+    blocks so far span the space in which components are sought.  Passes end when every
+    component's residual is at most ``residual`` of its variance, which bounds the error of the
+    variance whatever the spectrum, or when the space holds every direction of the rows.  Rows
+    never leave the executors; the Spark driver holds only matrices of the model's size.
     """
     spark = rows.sparkSession
     n, p, mean = _shape_and_mean(rows, col)
     _check_k(k, n, p)
-    l = min(k + oversample, p, n)
+    width = min(k + oversample, p, n)
     centred = _centred(rows, col, mean).cache()
-    rng = np.random.default_rng(seed)
-    q, _ = np.linalg.qr(rng.standard_normal((p, l)))
-    for _ in range(power_iters):
-        q, _ = np.linalg.qr(_gram_times(centred, q))
-    z = _gram_times(centred, q)
-    b = q.T @ z
-    b = (b + b.T) / 2
-    vals, vecs = np.linalg.eigh(b)
-    order = np.argsort(vals)[::-1][:k]
-    axes = _signed(q @ vecs[:, order])
-    axes, _ = np.linalg.qr(axes)
-    axes = _signed(axes)
+    none = np.zeros((p, 0))
+    block = _new_directions(_gram_times(centred, np.random.default_rng(seed).standard_normal((p, width))), none)
+    space, image = none, none  # orthonormal directions, and what X^T X makes of them
+    vals, axes = np.zeros(0), none
+    for _ in range(MAX_PASSES):
+        if not block.shape[1]:
+            break
+        space, image = np.hstack([space, block]), np.hstack([image, _gram_times(centred, block)])
+        small = space.T @ image
+        vals, turn = np.linalg.eigh((small + small.T) / 2)
+        turn = turn[:, ::-1][:, :width]
+        vals = np.maximum(vals[::-1][:width], 0)
+        axes = space @ turn
+        off = image @ turn - axes * vals
+        if (np.linalg.norm(off[:, :k], axis=0) <= residual * vals[:k] + 1e-12 * vals.max(initial=0)).all():
+            break
+        if space.shape[1] + width > SPACE * width:
+            space, image = axes, image @ turn
+        block = _new_directions(off, space)
     centred.unpersist()
-    return _result(spark, np.maximum(vals[order], 0) / max(n - 1, 1), axes, mean)
+    # Rows with fewer directions than components have zero variance along any others.
+    if axes.shape[1] < k:
+        axes = np.hstack([axes, _new_directions(np.random.default_rng(seed).standard_normal((p, k - axes.shape[1])), axes)])
+        vals = np.append(vals, np.zeros(k))
+    return _result(spark, vals[:k] / max(n - 1, 1), _signed(axes[:, :k]), mean)
 
 
 def transformed(x: np.ndarray, transform: str) -> np.ndarray:
-    """Feature values as the projection sees them: ``log1p`` is sign(x) * ln(1 + |x|), ``none`` changes nothing."""
+    """Feature values as the projection sees them: ``log`` is sign(x) * ln(1 + |x|), ``none`` changes nothing."""
     if transform == "none":
         return x
-    if transform != "log1p":
+    if transform != "log":
         raise ValueError(f"unknown transform {transform!r}")
     return np.sign(x) * np.log1p(np.abs(x))
 
@@ -210,13 +274,8 @@ def pca_project_cells(cells: DataFrame, model_pca: DataFrame | Projection, sampl
 
 def project_vectors(rows: DataFrame, fit: DataFrame, col: str = "features") -> DataFrame:
     """Project dense vectors with a fitted ``pca_fit`` result: pcs = (x - mean) . axes."""
-    comps = fit.orderBy("component").collect()
-    if not comps:
-        raise ValueError("empty projection")
-    mean = np.asarray(comps[0].mean)
-    axes = np.asarray([c.axis for c in comps]).T
-    spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast((mean, axes))
+    mean, axes = fitted(fit)
+    bc = rows.sparkSession.sparkContext.broadcast((mean, axes))
     others = [c for c in rows.columns if c != col]
     schema = T.StructType([f for f in rows.schema.fields if f.name != col]
                           + [T.StructField("pcs", T.ArrayType(T.DoubleType()))])

@@ -48,6 +48,21 @@ def test_randomized_pca_agrees_with_numpy(spark):
     assert np.allclose(axes @ axes.T, np.eye(5), atol=1e-6)
 
 
+@pytest.mark.parametrize("k", [6, 40])
+def test_randomized_pca_keeps_its_bound_on_a_flat_spectrum(spark, k):
+    x = np.random.default_rng(11).normal(size=(300, 1000))
+    fit = pca.pca_fit_randomized(_vectors(spark, x), k).orderBy("component").collect()
+    exact = np.linalg.svd(x - x.mean(0), compute_uv=False)[:k] ** 2 / 299
+    assert np.allclose([r.variance for r in fit], exact, rtol=0.01)
+    axes = np.array([r.axis for r in fit])
+    assert np.allclose(axes @ axes.T, np.eye(k), atol=1e-6)
+
+
+def test_randomized_pca_of_rows_that_do_not_vary(spark):
+    fit = pca.pca_fit_randomized(_vectors(spark, [[1.0, 2.0, 3.0]] * 4), 2).collect()
+    assert [r.variance for r in fit] == [0, 0] and np.isclose(np.dot(fit[0].axis, fit[1].axis), 0)
+
+
 def _components(spark, sticks, means):
     rows = [(k, float(a), float(b), [float(x) for x in m]) for k, ((a, b), m) in enumerate(zip(sticks, means))]
     return spark.createDataFrame(rows, "k int, a double, b double, mean array<double>")
@@ -107,7 +122,7 @@ def test_projection_keeps_samples_without_genes_of_the_model(spark):
     assert got == {"s1": ([2.0, 0.0], 1), "s2": ([0.0, 0.0], 2), "s3": ([0.0, 0.0], 2)}
     # With a fill value, gaps count as that value; numbers and fills are transformed alike.
     filled = model.selectExpr("*", "0.0D as fill")
-    got = pca.pca_project_cells(cells, filled, samples, "log1p").where("sample_id = 's1'").first()
+    got = pca.pca_project_cells(cells, filled, samples, "log").where("sample_id = 's1'").first()
     assert np.allclose(got.pcs, [math.log(4) - 1, -4.0])
 
 
@@ -128,6 +143,34 @@ def test_a_saved_model_classifies_a_delivery(spark, data_dir, tmp_path):
     assert sum(judged) >= 0.85 * len(judged)
 
 
+@pytest.mark.parametrize("transform", ["none", "log"])
+def test_held_out_samples_are_classified(spark, data_dir, transform):
+    rows = training.train_cluster_model(spark, f"{data_dir}/sf0.1", transform=transform).collect()
+    assert {r.split for r in rows} == {"train", "val", "test"}
+    assert all(r.accuracy >= 85 for r in rows)
+
+
+def test_only_components_with_samples_score_new_ones(spark):
+    # Two far groups and eight components: held-out points lie nearer to the prior mean than to either group.
+    rng = np.random.default_rng(8)
+    x = np.array([[9.0, 0.0], [0.0, 9.0]])[np.arange(20) % 2] + rng.normal(scale=0.05, size=(20, 2))
+    points = spark.createDataFrame([(f"s{i}", [float(v) for v in r]) for i, r in enumerate(x)], "sample_id string, pcs array<double>")
+    fit = mx.mixture_fit(points, n_clusters=8)
+    used = mx.used_components(fit.components)
+    assert fit.components.count() == 8 and all(max(r.mean) > 8 for r in used.collect())
+    new = spark.createDataFrame([("n1", [4.0, 0.0]), ("n2", [0.0, 4.0])], "sample_id string, pcs array<double>")
+    means = {r.k: r.mean for r in used.collect()}
+    got = {r.sample_id: int(np.argmax(means[r.cluster])) for r in mx.assign_clusters(new, used).collect()}
+    assert got == {"n1": 0, "n2": 1}
+
+
+def test_weights_stay_exact_when_a_stick_rounds_to_one(spark):
+    comps = _components(spark, [(1e300, 1), (1, 1), (1, 1)], [[0], [0], [0]])
+    got = [(r.weight_inclusive, r.weight_standard) for r in mx.stick_breaking_weights(comps).orderBy("k").collect()]
+    assert np.allclose([w for w, _ in got], [8 / 11, 2 / 11, 1 / 11])
+    assert got[0][1] == 1 and got[1][1] == got[2][1] == pytest.approx(5e-301)
+
+
 def test_training_points_start_from_a_written_table(spark, data_dir):
     points = training._train_points(spark, f"{data_dir}/sf0.001", 5, 1)
     assert len(points._jdf.queryExecution().toString()) < 5_000
