@@ -11,11 +11,11 @@ from exprspark.functions.labels import ATTRIBUTE_ROWS
 from exprspark.operators import chunks as ch
 from exprspark.operators import cleaning as cl
 from exprspark.plans import chunk_reports, delivery_reports, exports, model_reports
-from exprspark.sources.folders import read_written_matrices
+from exprspark.sources.folders import read_matrix_cells, read_written_matrices
 from exprspark.sources.tables import CHUNK_LINES, MODEL_COMPONENTS, MODEL_PCA
 
 from .conftest import rows_of
-from .delivery_fixture import tables
+from .delivery_fixture import files, tables
 
 SAMPLES = ["s 12+x", "s01", "s02", "s03", "s04", "s05", "s07"]
 
@@ -121,3 +121,64 @@ def test_scores_of_a_saved_model(spark, cohort, tmp_path):
                       **{(0, c): (1, pytest.approx(1 / 6)) for c in ("AML", "ALL", "Normal", "aml")}}
     assert rows_of(model_reports.model_roundtrip(spark, cohort, str(tmp_path / "model"))) == [
         (0, 2.0, 2.0, (0.0, 0.0)), (1, 2.0, 2.0, (1.0, 1.0))]
+
+
+def test_file_and_sample_lists_of_a_delivery(spark, cohort):
+    catalogue = {r.path: (r.sample_id, r.depth, r.files_in_sample) for r in delivery_reports.discover_sample_files(spark, cohort).collect()}
+    assert len(catalogue) == 12 and "s09/notes.txt" not in catalogue
+    assert catalogue["s07/b.tsv"] == ("s07", 1, 2) and catalogue["z/s 12+x/a.tsv"] == ("s 12+x", 2, 1)
+    first = {r.sample_id: (r.path, r.n_files) for r in delivery_reports.first_file_per_sample(spark, cohort).collect()}
+    assert len(first) == 11 and first["s07"] == ("s07/a.tsv", 2)
+    assert rows_of(delivery_reports.limit_first_samples(spark, cohort, 3)) == [("s 12+x", 1), ("s01", 2), ("s02", 3)]
+    missing = {r.path: (r.missing, r.has_measure, r.strict_ok) for r in delivery_reports.required_column_check(spark, cohort).collect()}
+    assert missing["s01/a.tsv"] == ([], True, True) and missing["s05/a.tsv"] == (["gene_name"], True, False)
+    assert missing["s06/a.tsv"] == (["tpm_unstranded"], False, False) and len(missing["s08/a.tsv"][0]) == 3
+    kept = {r.path: (r.kept, r.n_accepted) for r in delivery_reports.dedupe_sample_files(spark, cohort).collect()}
+    assert len(kept) == 8 and kept["s07/a.tsv"] == (False, 2) and kept["s07/b.tsv"] == (True, 2)
+
+
+def test_sheet_and_quality_reports_of_a_delivery(spark, cohort):
+    unlisted = {r.sample_id: (r.n_files, r.first_seen.day) for r in delivery_reports.files_without_sheet_row(spark, cohort).collect()}
+    assert unlisted == {"s05": (1, 9), "s06": (1, 10), "s07": (2, 11), "s10": (1, 15), "s11": (1, 16), "s 12+x": (1, 17)}
+    attached = {r.sample_id: r for r in delivery_reports.attach_sample_metadata(spark, cohort).collect()}
+    assert set(attached) == set(SAMPLES) and attached["s02"].specimen_type == "Blood, whole" and attached["s07"].cancer is None
+    assert rows_of(delivery_reports.chunk_counts(spark, cohort)) == [(1, 7, 8, "s 12+x", "s07")]
+    quality = {r.sample_id: tuple(r)[1:] for r in delivery_reports.sample_qc_summary(spark, cohort).collect()}
+    assert quality["s04"] == ("aml", 2, 1, 0, 1, 1.5) and quality["s07"] == (None, 3, 0, 0, 0, 24.75)
+    complete = {r.gene_id: tuple(r)[2:] for r in delivery_reports.gene_completeness_report(spark, cohort).collect()}
+    assert complete == {"G1.1": (7, 0, 0, True), "G2.7": (7, 0, 0, True), "G3.2": (6, 0, 1, False)}
+    labels = {r.cancer: r.class_id for r in delivery_reports.label_audit(spark, cohort).collect()}
+    assert labels == {"AML": 0, "ALL": 1, "Normal": 2, "aml": None}
+
+
+def test_a_delivery_folder_is_ingested_from_disk(spark, cohort, tmp_path):
+    for folder, name, lines in files():
+        (tmp_path / "in" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / folder / name).write_bytes("".join(x + "\n" for x in lines).encode())
+    header = "File ID\tFile Name\tCase ID\tProject ID\tTissue Type\tTumor Descriptor\tSpecimen Type\tPreservation Method\tCancer\n"
+    sheet = tmp_path / "sheet.tsv"
+    sheet.write_text(header + 's02\ta.tsv\tc2\tP\tTumor\tRecurrence\t"Blood,\n""whole"""\tFresh\tALL\n')
+    cells = exports.ingest_delivery_folder(spark, str(tmp_path / "in"), str(sheet), str(tmp_path / "out"))
+    got = {(r.sample_id, r.row_key): (r.value, r.path) for r in cells.collect()}
+    plain = exports.ingest_expression_chunks(spark, cohort, str(tmp_path / "plain")).where("row_pos >= 5")
+    assert rows_of(cells.where("row_pos >= 5").drop("path")) == rows_of(plain)
+    assert got["s02", "Specimen Type"] == ('Blood,\n"whole"', "s02/a.tsv") and got["s07", "G1.1"] == ("2.5", "s07/b.tsv")
+    assert spark.read.parquet(str(tmp_path / "out" / "rejects")).count() == 4
+    sheet.write_text(header + "s02\ta\tc\tP\tTumor\t\t\t\tALL\ns02\ta\tc\tP\tTumor\t\t\t\tAML\n")
+    with pytest.raises(Exception, match="s02|conflict|differ"):
+        exports.ingest_delivery_folder(spark, str(tmp_path / "in"), str(sheet), str(tmp_path / "again"))
+
+
+def test_written_cells_come_back_as_they_were(spark, cohort, tmp_path):
+    exports.write_wide_chunks(spark, cohort, str(tmp_path / "chunk"))
+    exports.write_matrix_gzip(spark, cohort, out=str(tmp_path / "strict"))
+    exports.split_cohort_matrices(spark, cohort, str(tmp_path / "split"))
+    cells = read_matrix_cells(spark, {"chunk": str(tmp_path / "chunk"), "strict": str(tmp_path / "strict"), "split": str(tmp_path / "split" / "wide")})
+    got = {(r.kind, r.part, r.sample_id, r.row_key): r.value for r in cells.collect()}
+    assert got["chunk", "1", "s02", "Specimen Type"] == "Blood, whole" and got["chunk", "1", "s04", "G3.2"] is None
+    assert got["strict", "all", "s07", "G1.1"] == "1.5" and len([k for k in got if k[0] == "strict"]) == 9
+    assert {k[1] for k in got if k[0] == "split"} == {"train", "val", "test"}
+    lines = [["", "a"], ["Cancer", "AML"], ["G1", "NA"]]
+    (tmp_path / "own").mkdir()
+    (tmp_path / "own" / "part-0.txt").write_text("".join(",".join(x) + "\n" for x in lines))
+    assert [r.value for r in read_matrix_cells(spark, {"own": str(tmp_path / "own")}).orderBy("row_key").collect()] == ["AML", "NA"]
