@@ -55,7 +55,8 @@ def sample_files(file_index: DataFrame) -> DataFrame:
 def discover_sample_files(file_index: DataFrame) -> DataFrame:
     """Catalogue of sample files: path, sample id, depth, size, arrival and files per sample."""
     files = sample_files(file_index)
-    per_sample = files.groupBy("sample_id").agg(F.count(F.lit(1)).alias("files_in_sample"))
+    # A sample may hold a large share of all files, so their number is joined by broadcast while it is small.
+    per_sample = measured(files.groupBy("sample_id").agg(F.count(F.lit(1)).alias("files_in_sample")))
     return (files.join(per_sample, "sample_id")
             .select("path", "sample_id", "depth", "size_bytes", "modified_at", "files_in_sample"))
 

@@ -178,7 +178,7 @@ def files_without_sheet_row(delivery: Delivery, sample_sheet: DataFrame) -> Data
 def dedupe_sample_files(delivery: Delivery, strict: bool = False) -> DataFrame:
     """Every accepted file, flagged kept when it has the greatest path of its sample."""
     acc = delivery.accepted(strict).select("path", "sample_id")
-    per = acc.groupBy("sample_id").agg(F.max("path").alias("last"), F.count(F.lit(1)).alias("n_accepted"))
+    per = measured(acc.groupBy("sample_id").agg(F.max("path").alias("last"), F.count(F.lit(1)).alias("n_accepted")))
     return (acc.join(per, "sample_id")
             .select("path", "sample_id", (F.col("path") == F.col("last")).alias("kept"), "n_accepted"))
 

@@ -129,9 +129,8 @@ def samples_without_data(spark: SparkSession, root: str) -> DataFrame:
 
 def chunk_assignment(spark: SparkSession, root: str, size: int = ig.CHUNK_SIZE) -> DataFrame:
     """Ingested samples ranked by id and numbered into chunks of ``size``."""
-    c, d = _delivery(spark, root)
-    ing = ig.Ingest(d, sh.sample_sheet_clean(c.sample_sheet), chunk_size=size)
-    return ing.chunks.select("sample_id", "rank", "chunk_id")
+    _, d = _delivery(spark, root)
+    return ig.chunk_assignment(d.winners(False), size).select("sample_id", "rank", "chunk_id")
 
 
 def chunk_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -168,9 +168,34 @@ def test_weights_stay_exact_when_a_stick_rounds_to_one(spark):
     comps = _components(spark, [(1e300, 1), (1, 1), (1, 1)], [[0], [0], [0]])
     got = [(r.weight_inclusive, r.weight_standard) for r in mx.stick_breaking_weights(comps).orderBy("k").collect()]
     assert np.allclose([w for w, _ in got], [8 / 11, 2 / 11, 1 / 11])
-    assert got[0][1] == 1 and got[1][1] == got[2][1] == pytest.approx(5e-301)
+    assert [w for _, w in got] == pytest.approx([1, 5e-301, 5e-301], rel=1e-9, abs=0)
 
 
 def test_training_points_start_from_a_written_table(spark, data_dir):
     points = training._train_points(spark, f"{data_dir}/sf0.001", 5, 1)
     assert len(points._jdf.queryExecution().toString()) < 5_000
+
+
+def test_objective_of_one_component_by_hand(spark):
+    # One component holds two points (a = 1 + 2); its stick is 1, so only data and mean terms remain.
+    comps = _components(spark, [(3, 1), (1, 1)], [[0.3], [0.0]])
+    points = spark.createDataFrame([("p", [0.3]), ("q", [0.4])], "sample_id string, pcs array<double>")
+    got = mx.mixture_elbo(points, comps, alpha=1.0).first()
+    v = 1 / (1 + 2 / 0.01)
+    # Beta(3, 1): E ln b = psi(3) - psi(4) = -1/3, E ln(1 - b) = psi(1) - psi(4) = -11/6.
+    near = [-1 / 3 - math.log(2 * math.pi * 0.01) / 2 - (d * d + v) / 0.02 for d in (0.0, 0.1)]
+    far = [-11 / 6 - math.log(2 * math.pi * 0.01) / 2 - (x * x + 1) / 0.02 for x in (0.3, 0.4)]
+    data = sum(math.log(math.exp(n) + math.exp(f)) for n, f in zip(near, far))
+    sticks = math.log(1.0) + math.lgamma(3) - math.lgamma(4) - 2 * (-1 / 3)
+    means = -0.5 * (v - 1 - math.log(v) + 0.09)
+    assert got.data_term == pytest.approx(data)
+    assert got.elbo == pytest.approx(data - 1.0 + sticks + means) and got.loss == pytest.approx(-got.elbo / 2)
+
+
+def test_loss_is_reported_every_tenth_iteration(spark):
+    points = spark.createDataFrame([(f"s{i}", [float(i % 4), float(i % 3)]) for i in range(30)], "sample_id string, pcs array<double>")
+    fit = mx.mixture_fit(points, n_clusters=15, sigma=0.5, max_iter=32, tol=0)
+    rows = fit.loss_trace(10).orderBy("iteration").collect()
+    assert [r.iteration for r in rows] == [0, 10, 20, 30]
+    assert all(r.loss == pytest.approx(-r.elbo / 30) for r in rows)
+    assert all(b.loss <= a.loss + 1e-9 for a, b in zip(rows, rows[1:]))
