@@ -6,13 +6,14 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from exprspark.llm.common import table
 
@@ -34,15 +35,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+# Longest fragment in bytes that the fast merger gets; its split pattern needs a stack as deep as a run of spaces.
+LONG_FRAGMENT = 20_000
+
+
 class Fragments(dict):
-    """Packed ids of fragments, merged when first asked for."""
+    """Packed ids of fragments, merged when first asked for; ``whole`` merges long ones."""
 
-    def __init__(self, merger: tiktoken.Encoding):
+    def __init__(self, merger: tiktoken.Encoding, whole: Callable[[str], list[int]]):
         super().__init__()
-        self.merge = merger.encode_ordinary
+        self.merge, self.whole = merger.encode_ordinary, whole
 
     def __missing__(self, fragment: bytes) -> bytes:
-        ids = self[fragment] = array("i", self.merge(fragment.decode("utf-8"))).tobytes()
+        merge = self.merge if len(fragment) <= LONG_FRAGMENT else self.whole
+        ids = self[fragment] = array("i", merge(fragment.decode("utf-8"))).tobytes()
         return ids
 
 
@@ -61,6 +67,7 @@ class FragmentCoder:
     """
 
     def __init__(self, definition: str):
+        self.definition, self.library = definition, None
         read = json.loads(definition)
         vocab, letters = read["model"]["vocab"], byte_letters()
         merges = [m if isinstance(m, list) else m.split(" ") for m in read["model"]["merges"]]
@@ -80,14 +87,22 @@ class FragmentCoder:
         self.fragment = re.compile(rb"[%b]*[^%b]+%b|[%b]+" % (WHITE, WHITE, more, WHITE))
         self.specials = re.compile(b"(" + b"|".join(map(re.escape, self.special)) + b")") if self.special else None
         self.uncertain = re.compile(rb"[%b\0] |\0" % (WHITE + re.escape(bound)))
-        self.known = Fragments(self.merger)
+        self.known = Fragments(self.merger, self._whole)
+
+    def _whole(self, fragment: str) -> list[int]:
+        if self.library is None:
+            self.library = Tokenizer.from_str(self.definition)
+            self.library.encode_special_tokens = True  # texts are split at special tokens before
+            self.library.no_truncation()
+            self.library.no_padding()
+        return self.library.encode(fragment, add_special_tokens=False).ids
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers; null counts as empty."""
         out = []
         for text in texts:
             if len(self.known) > REMEMBERED:
-                self.known = Fragments(self.merger)
+                self.known = Fragments(self.merger, self._whole)
             raw = (text or "").encode("utf-8")
             if self.specials is None or not self.specials.search(raw):
                 out.append(b"".join(map(self.known.__getitem__, self._cut(raw))))
