@@ -114,15 +114,14 @@ class Restorer:
         # Follows parts for as long as together they look like the start of a wanted word; where they
         # look like all of it, the letter model decides whether they are one word.  Parts without letters
         # or signs for letters are passed over.
-        looks = [self.opens.get(part) or self._look(part) for part in parts]
-        if not all(seen for seen, _, _ in looks):
-            parts, looks = zip(*[x for x in zip(parts, looks) if x[1][0]]) if any(seen for seen, _, _ in looks) else ((), ())
-        for at, (seen, _, begins) in enumerate(looks):
-            # Where a letter is said again and again, a word starts at the last one.
-            if not begins or len(seen) == 1 and at + 1 < len(looks) and looks[at + 1][0] == seen:
+        for at, part in enumerate(parts):
+            seen, _, begins = self.opens.get(part) or self._look(part)
+            if not begins or len(seen) == 1 and self._said_again(seen, parts, at):
                 continue
             for end in range(at + 1, len(parts)):
-                whole, bare, _ = looks[end]
+                whole, bare, _ = self.opens.get(parts[end]) or self._look(parts[end])
+                if not whole:
+                    continue
                 # A doubled letter counts as one across the gap, too.
                 whole, bare = (seen + (w[1:] if w[:1] == seen[-1] else w) for w in (whole, bare))
                 if bare in self.looks or whole in self.looks:
@@ -136,6 +135,14 @@ class Restorer:
                 if seen not in self.starts:
                     break
 
+    def _said_again(self, letter: str, parts: list[str], at: int) -> bool:
+        # Where a letter is said again and again, a word starts at the last one.
+        for i in range(at + 1, len(parts)):
+            seen = (self.opens.get(parts[i]) or self._look(parts[i]))[0]
+            if seen:
+                return seen == letter
+        return False
+
     def _look(self, part: str) -> tuple[str, str, bool]:
         # The look of a part with and without the signs at its end, which may be letters or
         # punctuation, and whether a wanted word may begin with it.
