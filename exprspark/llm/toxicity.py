@@ -92,30 +92,33 @@ class Restorer:
         self.looks = {look(w) for w in wanted or ()}
         self.starts = {w[:n] for w in self.looks for n in range(1, len(w) + 1)}
         self.opens: dict[str, tuple[str, str, bool]] = {}
+        self.inner: set[str] = set()  # parts with which no wanted word begins
 
     def restore(self, text: str | None) -> str:
         """The text in lower case, one space between words, with disguised words spelt plainly."""
-        return " ".join(self.decode(w) if disguised(w) else w for w in self._joined(text).split())
+        return " ".join(self.decode(w) if disguised(w) else w for w in self._joined((text or "").lower()).split())
 
     def words(self, text: str | None) -> set[str]:
         """Distinct words of the restored text; a doubled letter counts as one."""
         found: set[str] = set()
-        for word in set(self._joined(text).split()):
+        lowered = (text or "").lower()
+        joined, parts = self._joined(lowered), lowered.split()
+        for word in set(parts if joined is lowered else joined.split()):
             read = self.known.get(word)
             if read is None:
                 read = self._read(word)
             if read:
                 found.update(read)
         if self.looks:
-            self._add_split((text or "").lower().split(), found)
+            self._add_split(parts, found)
         return found
 
     def _add_split(self, parts: list[str], found: set[str]) -> None:
         # Follows parts for as long as together they look like the start of a wanted word; where they
         # look like all of it, the letter model decides whether they are one word.  Parts without letters
         # or signs for letters are passed over.
-        for at, part in enumerate(parts):
-            seen, _, begins = self.opens.get(part) or self._look(part)
+        for at in [i for i, part in enumerate(parts) if part not in self.inner]:
+            seen, _, begins = self.opens.get(parts[at]) or self._look(parts[at])
             if not begins or len(seen) == 1 and self._said_again(seen, parts, at):
                 continue
             for end in range(at + 1, len(parts)):
@@ -148,12 +151,15 @@ class Restorer:
         # punctuation, and whether a wanted word may begin with it.
         if len(self.opens) > REMEMBERED:
             self.opens.clear()
+            self.inner.clear()
         whole = look(part)
         self.opens[part] = out = whole, look(part.rstrip(TRAILING)), whole in self.starts
+        if not out[2]:
+            self.inner.add(part)
         return out
 
-    def _joined(self, text: str | None) -> str:
-        text = (text or "").lower()
+    def _joined(self, text: str) -> str:
+        # Runs of single characters in a lower-case text read as words; without any, the same text.
         if MAYBE_SPACED.search(f" {text} "):
             return SPACED.sub(lambda run: self.decode(run.group(0)), text)
         return text
