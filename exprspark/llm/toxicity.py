@@ -126,7 +126,9 @@ class Restorer:
                 if not whole:
                     continue
                 # A doubled letter counts as one across the gap, too.
-                whole, bare = (seen + (w[1:] if w[:1] == seen[-1] else w) for w in (whole, bare))
+                same = bare is whole
+                whole = seen + (whole[1:] if whole[0] == seen[-1] else whole)
+                bare = whole if same else seen + (bare[1:] if bare[:1] == seen[-1] else bare)
                 if bare in self.looks or whole in self.looks:
                     run = " ".join(parts[at:end + 1])
                     read = self.known.get(run)
@@ -153,7 +155,8 @@ class Restorer:
             self.opens.clear()
             self.inner.clear()
         whole = look(part)
-        self.opens[part] = out = whole, look(part.rstrip(TRAILING)), whole in self.starts
+        bare = look(part.rstrip(TRAILING)) if part[-1] in TRAILING else whole
+        self.opens[part] = out = whole, bare, whole in self.starts
         if not out[2]:
             self.inner.add(part)
         return out
