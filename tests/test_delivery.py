@@ -7,6 +7,7 @@ import pytest
 from exprspark.operators import delivery as dl
 from exprspark.operators import ingest as ig
 from exprspark.operators import sheet as sh
+from exprspark.sources.tables import FILE_LINES
 
 from .delivery_fixture import tables
 
@@ -75,3 +76,38 @@ def test_sheet_conflict_raises(spark):
         sh.sample_sheet_clean(bad)
     dup = {r.file_id: (r.n_rows, r.conflicting) for r in sh.sheet_duplicate_ids(bad).collect()}
     assert dup == {"s01": (2, True), "s08": (2, False)}
+
+
+def long_delivery(spark, blank=None, again=None):
+    """One invented file of 300 gene rows, its lines spread over four partitions, some delivered twice."""
+    index, _, _ = tables(spark)
+    text = ["", "gene_id\tgene_name\ttpm_unstranded", "", "", "", ""] + [f"G{i}\tn\t{i}" for i in range(300)]
+    if blank:
+        text.insert(blank, "")
+    if again:
+        text[again] = text[6]
+    lines = [("s01", "a.tsv", i, x) for i, x in enumerate(text)]
+    copies = [lines[i] for i in (1, 70, 71, 71, 299)]
+    return dl.Delivery(index.where("folder = 's01'"), spark.createDataFrame(lines + copies, FILE_LINES).repartition(4))
+
+
+def test_lines_without_copies_stay_where_they_were_read(spark):
+    index, _, _ = tables(spark)
+    header = spark.createDataFrame([("s01", "a.tsv", 1, "gene_id\tgene_name\ttpm_unstranded")], FILE_LINES)
+    # Each line names the partition that it is in.
+    body = (spark.range(6, 306).selectExpr("'s01' as folder", "'a.tsv' as file_name", "int(id) as line_no").repartition(4, "line_no")
+            .selectExpr("folder", "file_name", "line_no", "concat('G', line_no, '\tn\t', pmod(hash(line_no), 4)) as line"))
+    rows = dl.Delivery(index.where("folder = 's01'"), header.unionByName(body)).gene_rows
+    assert rows.selectExpr("tpm", "spark_partition_id() as p").distinct().groupBy("tpm").count().where("count > 1").isEmpty()
+
+
+@pytest.mark.parametrize("blank", [None, 100])
+def test_copies_and_blank_lines_do_not_move_a_gene(spark, blank):
+    d = long_delivery(spark, blank)
+    assert d.gene_rows.count() == 300
+    assert sorted((r.pos, r.gene_id) for r in d.positioned_rows.collect()) == [(i, f"G{i}") for i in range(300)]
+    assert [(r.n_rows, r.n_matching, r.same_order) for r in d.order_check().collect()] == [(300, 300, True)]
+
+
+def test_a_gene_far_from_its_repetition_is_found(spark):
+    assert [r.reason for r in long_delivery(spark, again=290).rejects(False).collect()] == ["duplicate_gene"]
