@@ -7,7 +7,7 @@ import pytest
 from exprspark.operators import delivery as dl
 from exprspark.operators import ingest as ig
 from exprspark.operators import sheet as sh
-from exprspark.sources.tables import FILE_LINES
+from exprspark.sources.tables import FILE_INDEX, FILE_LINES
 
 from .delivery_fixture import tables
 
@@ -111,3 +111,25 @@ def test_copies_and_blank_lines_do_not_move_a_gene(spark, blank):
 
 def test_a_gene_far_from_its_repetition_is_found(spark):
     assert [r.reason for r in long_delivery(spark, again=290).rejects(False).collect()] == ["duplicate_gene"]
+
+
+def test_lines_stay_in_place_however_small_joins_must_be(spark):
+    """Facts about files reach the lines by broadcast also when Spark itself would shuffle both sides."""
+    index, lines, _ = tables(spark)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        d = dl.Delivery(index, lines, persist=False)
+        rows = d.rows_of(d.files.select("path"))
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_a_repeated_gene_that_no_other_file_has_is_found(spark):
+    head = ["", "gene_id\tgene_name\ttpm_unstranded", "", "", "", "", "G1\tn\t1", "G2\tn\t2"]
+    files = {f"s{i:02d}": head + (["own\tn\t3"] * 2 if i == 7 else [f"own{i}\tn\t3"]) for i in range(3 * dl.SHARED_GENE)}
+    index = spark.createDataFrame([(f, "a.tsv", 1, None) for f in files], FILE_INDEX)
+    lines = spark.createDataFrame([(f, "a.tsv", i, x) for f, text in files.items() for i, x in enumerate(text)], FILE_LINES)
+    assert [(r.path, r.reason) for r in dl.Delivery(index, lines).rejects(False).collect()] == [("s07/a.tsv", "duplicate_gene")]
