@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from exprspark.operators import cleaning as cl
 from exprspark.operators import evaluate as ev
 from exprspark.operators import mixture as mx
 from exprspark.operators import pca
@@ -199,3 +200,14 @@ def test_loss_is_reported_every_tenth_iteration(spark):
     assert [r.iteration for r in rows] == [0, 10, 20, 30]
     assert all(r.loss == pytest.approx(-r.elbo / 30) for r in rows)
     assert all(b.loss <= a.loss + 1e-9 for a, b in zip(rows, rows[1:]))
+
+
+def test_a_cohort_without_a_complete_gene_is_still_evaluated(spark, tmp_path):
+    """Every gene lacks a number in some training sample, so all samples look alike and get the most frequent class."""
+    splits = {f"s{i}": "train" if i < 6 else "val" if i < 8 else "test" for i in range(10)}
+    cells = spark.createDataFrame([(split, s, f"G{g}", None if g == i % 3 else "1.5") for i, (s, split) in enumerate(splits.items()) for g in range(3)],
+                                  "split string, sample_id string, row_key string, value string")
+    labelled = spark.createDataFrame([(s, int(i in (5, 7))) for i, s in enumerate(splits)], "sample_id string, class_id int")
+    genes = cl.model_input_genes(cells, labelled)
+    found = training.fit_and_evaluate(cl.prepare_model_inputs(cells, labelled, genes), genes, str(tmp_path), n_clusters=3)
+    assert {tuple(r) for r in found.collect()} == {("train", 6, 83.33), ("val", 2, 50.0), ("test", 2, 100.0)}
