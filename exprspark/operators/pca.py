@@ -259,17 +259,18 @@ def pca_project_cells(cells: DataFrame, model_pca: DataFrame | Projection, sampl
     rows = samples.distinct().join(found, "sample_id", "left")
 
     def project(batches):
+        # Numbers are read where Arrow put them, so that a task holds little more than one batch.
         w, fills, base = shared.value
         for b in batches:
-            pcs, filled = [], []
-            for at, x in zip(b["places"], b["numbers"]):
-                at = np.zeros(0, int) if at is None else np.asarray(at, int)
-                x = transformed(np.zeros(0) if x is None else np.asarray(x, float), transform)
-                pcs.append(base + (x - fills[at]) @ w[at])
-                filled.append(len(fills) - len(at))
-            yield pd.DataFrame({"sample_id": b["sample_id"], "pcs": pcs, "n_filled": filled})
-
-    return rows.mapInPandas(project, "sample_id string, pcs array<double>, n_filled long")
+            sizes = np.array([len(at) if at.is_valid else 0 for at in b.column("places")], int)
+            places, numbers = (b.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("places", "numbers"))
+            pcs = np.empty((b.num_rows, len(base)))
+            for i, end in enumerate(np.cumsum(sizes)):
+                at, x = places[end - sizes[i]:end], transformed(numbers[end - sizes[i]:end], transform)
+                pcs[i] = base + (x - fills[at]) @ w[at]
+            yield pa.record_batch([b.column("sample_id"), _lists(pcs), pa.array(len(fills) - sizes)], names=["sample_id", "pcs", "n_filled"])
+
+    return rows.mapInArrow(project, "sample_id string, pcs array<double>, n_filled long")
 
 
 def project_vectors(rows: DataFrame, fit: DataFrame, col: str = "features") -> DataFrame:
